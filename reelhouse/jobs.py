@@ -11,9 +11,18 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.plans import gold
-from reelhouse.sources.tables import FILM_TYPED, read_table
+from reelhouse.catalogue import WIDE_REVENUE_CASTS
+from reelhouse.operators import cleaning, nested, quality, records
+from reelhouse.operators.profiling import list_cell_profile
+from reelhouse.plans import catalogue_reports as cat
+from reelhouse.plans import gold, layers
+from reelhouse.session import new_run_dir
+from reelhouse.sources import deliveries as dl
+from reelhouse.sources.layers import check_file_count as _check_file_count
+from reelhouse.sources.layers import file_manifest, write_layer
+from reelhouse.sources.tables import CSV_DELIVERIES, FILM_RECORDS, FILM_TYPED, read_table
 
 
 def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,3 +67,250 @@ def top_movie_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 def movies_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct films per release year."""
     return gold.movies_by_year(_typed(spark, tables_dir))
+
+
+# --- flattening and wide tables ---------------------------------------------------------------
+
+
+
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, FILM_RECORDS)
+
+
+def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, CSV_DELIVERIES)
+
+
+def flatten_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per typed row and genre element."""
+    return nested.flatten_genres(_typed(spark, tables_dir))
+
+
+def flatten_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per typed row and keyword element."""
+    return nested.flatten_keywords(_typed(spark, tables_dir))
+
+
+def flatten_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per typed row and production company element."""
+    return nested.flatten_companies(_typed(spark, tables_dir))
+
+
+def flatten_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per typed row and production country element."""
+    return nested.flatten_countries(_typed(spark, tables_dir))
+
+
+def catalogue_wide_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide table that keeps films whose lists are empty or unreadable (NULL element)."""
+    return nested.wide_table(_typed(spark, tables_dir), outer=True)
+
+
+def films_after_cutoff(spark: SparkSession, tables_dir: str, now: datetime = gold.AS_OF, years: int = 5) -> DataFrame:
+    """Typed rows released strictly after ``now`` minus 365 x ``years`` days."""
+    return cleaning.filter_trailing_years(_typed(spark, tables_dir), now, years)
+
+
+# --- silver layers from raw records ---------------------------------------------------------
+
+
+def silver_typed_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw catalogue rows typed leniently: the rows the typed layer publishes after the gate."""
+    return layers.typed_rows(_records(spark, tables_dir))
+
+
+def silver_nested_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows with the four lists parsed into arrays, one row per input row."""
+    return layers.nested_rows(layers.typed_rows(_records(spark, tables_dir)))
+
+
+def silver_wide_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows fanned out over genres x keywords x companies x countries, with release_year."""
+    return layers.wide_layer(layers.typed_rows(_records(spark, tables_dir)))
+
+
+def silver_clean_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows that pass every quality rule; failing rows go to a quarantine table.
+
+    Both outputs are written under a fresh run folder; the clean layer is returned.
+    """
+    run = new_run_dir(spark, "silver_clean")
+    typed = layers.typed_rows(_records(spark, tables_dir))
+    layers.publish_clean_split(typed, f"{run}/typed", f"{run}/quarantine", f"{run}/staging")
+    return spark.read.parquet(f"{run}/typed")
+
+
+# --- quality rules ------------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the typed table without a film id."""
+    return quality.check_not_null(_typed(spark, tables_dir), "id")
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the typed table whose film id repeats."""
+    return quality.check_unique(_typed(spark, tables_dir), "id")
+
+
+def check_matches_any(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Present statuses that match none of the allowed patterns."""
+    return quality.check_matches_any(_typed(spark, tables_dir), "status")
+
+
+def check_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Present vote averages that are NaN or outside [0, 10]."""
+    return quality.check_between(_typed(spark, tables_dir), "vote_average")
+
+
+def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four rules on the typed table in one pass (the table a gate enforces)."""
+    return quality.rule_table(_typed(spark, tables_dir))
+
+
+def film_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every typed row that breaks a rule, once per rule it breaks."""
+    return quality.rule_violations(_typed(spark, tables_dir))
+
+
+def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct films per status value exactly as stored."""
+    return _typed(spark, tables_dir).groupBy("status").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct("id").alias("films")
+    )
+
+
+# --- raw records and deliveries ---------------------------------------------------------------
+
+
+def distinct_film_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw rows with how often each was delivered."""
+    return records.distinct_records(_records(spark, tables_dir))
+
+
+def conflicting_film_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Film ids delivered with conflicting content, and the columns that disagree."""
+    return records.conflicting_records(_records(spark, tables_dir))
+
+
+def cast_failure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cast column, the raw texts the lenient casts turn into NULL or NaN."""
+    return records.cast_failure_counts(_records(spark, tables_dir))
+
+
+def delivery_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: records, short and long records, records without an id."""
+    return dl.record_counts(_deliveries(spark, tables_dir))
+
+
+def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every delivered file's records in a bronze folder and return the landed rows."""
+    bronze = f"{new_run_dir(spark, 'bronze')}/bronze"
+    layers.land_deliveries(spark, _deliveries(spark, tables_dir), bronze)
+    return spark.read.parquet(bronze)
+
+
+def check_file_count(spark: SparkSession, tables_dir: str, expected: int | None = None) -> DataFrame:
+    """Write the raw rows to a bronze folder as Snappy Parquet and count its data files."""
+    bronze = f"{new_run_dir(spark, 'bronze_check')}/bronze"
+    write_layer(_records(spark, tables_dir), bronze)
+    return _check_file_count(spark, bronze, expected)
+
+
+def layer_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the typed table as a Parquet layer and list its data files with sizes."""
+    layer = f"{new_run_dir(spark, 'typed_layer')}/typed"
+    write_layer(_typed(spark, tables_dir), layer)
+    return file_manifest(spark, layer)
+
+
+def unparseable_list_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per list column: NULL, empty and unreadable cells, elements and elements with NULL fields."""
+    return list_cell_profile(_typed(spark, tables_dir))
+
+
+# --- catalogue analytics ----------------------------------------------------------------------
+
+
+def genre_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per release year and genre: films, rows, mean popularity, budget and revenue totals."""
+    return cat.genre_year_summary(_typed(spark, tables_dir))
+
+
+def company_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct films per company name and genre occurring together."""
+    return cat.company_genre_counts(_typed(spark, tables_dir))
+
+
+def country_year_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct films per production country code and release year."""
+    return cat.country_year_releases(_typed(spark, tables_dir))
+
+
+def keyword_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct films per keyword name, with the ids seen under the name."""
+    return cat.keyword_frequency(_typed(spark, tables_dir))
+
+
+def top_keywords_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten keywords on the most distinct films within each genre."""
+    return cat.top_keywords_per_genre(_typed(spark, tables_dir))
+
+
+def genre_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct films per pair of genres carried together."""
+    return cat.genre_pairs(_typed(spark, tables_dir))
+
+
+def company_country_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company name: distinct films and distinct production countries."""
+    return cat.company_country_reach(_typed(spark, tables_dir))
+
+
+def top_profit_films_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most profitable films of each genre."""
+    return cat.top_profit_films_per_genre(_typed(spark, tables_dir))
+
+
+def genre_vote_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vote-count-weighted mean rating per genre."""
+    return cat.genre_vote_average(_typed(spark, tables_dir))
+
+
+def company_active_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company id: first and last release years, films and names used."""
+    return cat.company_active_years(_typed(spark, tables_dir))
+
+
+def country_top_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The genre on the most distinct films in each production country."""
+    return cat.country_top_genre(_typed(spark, tables_dir))
+
+
+def company_profit_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total profit per company name and release year."""
+    return cat.company_profit_by_year(_typed(spark, tables_dir))
+
+
+def decade_genre_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each decade's films carrying each genre."""
+    return cat.decade_genre_share(_typed(spark, tables_dir))
+
+
+def budget_quantiles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile budget per release year."""
+    return cat.budget_quantiles_by_year(_typed(spark, tables_dir))
+
+
+def revenue_budget_fit_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre, the least-squares line of revenue on budget."""
+    return cat.revenue_budget_fit_by_genre(_typed(spark, tables_dir))
+
+
+def genre_profit_full_revenue(
+    spark: SparkSession, tables_dir: str, now: datetime = gold.AS_OF, years: int = 20
+) -> DataFrame:
+    """genre_profit_by_year over raw rows typed with a 64-bit revenue."""
+    typed = layers.typed_rows(_records(spark, tables_dir), WIDE_REVENUE_CASTS)
+    return gold.genre_profit_by_year(typed, now, years)

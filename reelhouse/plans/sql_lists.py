@@ -40,3 +40,32 @@ def int_field(elem: str, key: str) -> str:
 def str_field(elem: str, key: str) -> str:
     """A text field of a JSON element (NULL when missing or JSON null)."""
     return f"json_extract_string({elem}, '$.{key}')"
+
+
+def utc_year_sql(col: str) -> str:
+    """The UTC calendar year of a TIMESTAMPTZ column as INTEGER."""
+    return f"CAST(year(({col}) AT TIME ZONE 'UTC') AS INTEGER)"
+
+
+def wide_rows(table: str = "film_typed") -> str:
+    """A SELECT over the wide rows of a typed table: one row per genre x keyword x
+    company x country element, with release_year; films with an empty or unreadable
+    list yield nothing."""
+    scalars = (
+        "t.budget, t.homepage, t.id, t.original_language, t.original_title, t.overview, "
+        "t.popularity, t.release_date, t.revenue, t.runtime, t.spoken_languages, t.status, "
+        "t.tagline, t.title, t.vote_average, t.vote_count"
+    )
+    return (
+        f"SELECT {scalars}, "
+        f"{int_field('g.e', 'id')} AS genre_id, {str_field('g.e', 'name')} AS genre_name, "
+        f"{int_field('k.e', 'id')} AS keyword_id, {str_field('k.e', 'name')} AS keyword_name, "
+        f"{int_field('c.e', 'id')} AS production_company_id, {str_field('c.e', 'name')} AS production_company_name, "
+        f"{str_field('n.e', 'iso_3166_1')} AS production_country_id, {str_field('n.e', 'name')} AS production_country_name, "
+        f"{utc_year_sql('t.release_date')} AS release_year "
+        f"FROM {table} t, "
+        f"unnest({list_elements('t.genres')}) AS g(e), "
+        f"unnest({list_elements('t.keywords')}) AS k(e), "
+        f"unnest({list_elements('t.production_companies')}) AS c(e), "
+        f"unnest({list_elements('t.production_countries')}) AS n(e)"
+    )

@@ -46,12 +46,6 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpoints at the shared folder if they are not set yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/reelhouse/{name}-{uuid.uuid4().hex[:12]}"
