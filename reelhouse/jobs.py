@@ -17,6 +17,7 @@ from reelhouse.catalogue import WIDE_REVENUE_CASTS
 from reelhouse.operators import cleaning, nested, quality, records
 from reelhouse.operators.profiling import list_cell_profile
 from reelhouse.plans import catalogue_reports as cat
+from reelhouse.plans import deliveries as dv
 from reelhouse.plans import gold, layers
 from reelhouse.session import new_run_dir
 from reelhouse.sources import deliveries as dl
@@ -314,3 +315,23 @@ def genre_profit_full_revenue(
     """genre_profit_by_year over raw rows typed with a 64-bit revenue."""
     typed = layers.typed_rows(_records(spark, tables_dir), WIDE_REVENUE_CASTS)
     return gold.genre_profit_by_year(typed, now, years)
+
+
+def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files delivered after a file with a higher sequence number, and by how many seconds."""
+    return dv.late_deliveries(_deliveries(spark, tables_dir))
+
+
+def catalogue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current catalogue: per film id, the record from the latest delivered file.
+
+    Records whose id cell is unreadable are written to a side table under a fresh
+    run folder; the merged catalogue is written beside it and returned.
+    """
+    run = new_run_dir(spark, "catalogue_upsert")
+    keyed = dv.keyed_records(_deliveries(spark, tables_dir))
+    write_layer(keyed, f"{run}/records")
+    staged = spark.read.parquet(f"{run}/records")
+    write_layer(dv.unkeyed_records(staged), f"{run}/set_aside")
+    write_layer(dv.merge_current(None, staged), f"{run}/current")
+    return spark.read.parquet(f"{run}/current").select(*dv.CURRENT_COLUMNS)

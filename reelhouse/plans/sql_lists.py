@@ -69,3 +69,37 @@ def wide_rows(table: str = "film_typed") -> str:
         f"unnest({list_elements('t.production_companies')}) AS c(e), "
         f"unnest({list_elements('t.production_countries')}) AS n(e)"
     )
+
+
+def null_element(elem: str) -> str:
+    """True for a JSON null element (``[null]``)."""
+    return f"(coalesce(json_type({elem}), 'NULL') = 'NULL')"
+
+
+def flatten_select(table: str, column: str, id_key: str, id_is_int: bool, id_out: str, name_out: str, outer: bool = False) -> str:
+    """SELECT of a table with one list column replaced by one row per element."""
+    elems = list_elements(f"t.{column}")
+    if outer:
+        elems = f"(CASE WHEN len({elems}) > 0 THEN {elems} ELSE [NULL::JSON] END)"
+    id_expr = int_field("u.e", id_key) if id_is_int else str_field("u.e", id_key)
+    return (
+        f"SELECT t.* EXCLUDE ({column}), {id_expr} AS {id_out}, {str_field('u.e', 'name')} AS {name_out} "
+        f"FROM {table} t, unnest({elems}) AS u(e)"
+    )
+
+
+# Film rows: typed rows with an id, exact repeats removed, a row key and the UTC year.
+FILM_ROWS_CTE = (
+    "film_rows AS (SELECT *, row_number() OVER () AS rk, "
+    + utc_year_sql("release_date")
+    + " AS year FROM (SELECT DISTINCT * FROM film_typed WHERE id IS NOT NULL))"
+)
+
+
+def name_pairs_cte(name: str, column: str, out: str, where: str = "TRUE") -> str:
+    """CTE of distinct (rk, id, name) for a film-rows list column, NULL names skipped."""
+    n = str_field("u.e", "name")
+    return (
+        f"{name} AS (SELECT DISTINCT f.rk, f.id, {n} AS {out} FROM film_rows f, "
+        f"unnest({list_elements('f.' + column)}) AS u(e) WHERE {n} IS NOT NULL AND ({where}))"
+    )
