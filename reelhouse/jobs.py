@@ -23,7 +23,8 @@ from reelhouse.session import new_run_dir
 from reelhouse.sources import deliveries as dl
 from reelhouse.sources.layers import check_file_count as _check_file_count
 from reelhouse.sources.layers import file_manifest, write_layer
-from reelhouse.sources.tables import CSV_DELIVERIES, FILM_RECORDS, FILM_TYPED, read_table
+from reelhouse.sources.tables import CSV_DELIVERIES, FILM_RECORDS, FILM_TYPED, read_table, table_path
+from reelhouse.streaming import pipelines as st
 
 
 def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,3 +336,98 @@ def catalogue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_layer(dv.unkeyed_records(staged), f"{run}/set_aside")
     write_layer(dv.merge_current(None, staged), f"{run}/current")
     return spark.read.parquet(f"{run}/current").select(*dv.CURRENT_COLUMNS)
+
+
+def genre_popularity_per_film(spark: SparkSession, tables_dir: str, now: datetime = gold.AS_OF, years: int = 10) -> DataFrame:
+    """Mean popularity per genre with each film counted once."""
+    return gold.genre_popularity_per_film(_typed(spark, tables_dir), now, years)
+
+
+def budget_change_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year relative change of the mean film budget."""
+    return gold.budget_change_by_year(_typed(spark, tables_dir))
+
+
+def genre_profit_ranked(spark: SparkSession, tables_dir: str, now: datetime = gold.AS_OF, years: int = 20) -> DataFrame:
+    """Mean profit per genre and year over the trailing years, ranked within each year."""
+    return gold.genre_profit_ranked(_typed(spark, tables_dir), now, years)
+
+
+def duplicate_title_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct film ids sharing a normalized title and release year."""
+    return cat.duplicate_title_candidates(_typed(spark, tables_dir))
+
+
+def approx_movies_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct films per production company name."""
+    return cat.approx_movies_by_company(_typed(spark, tables_dir))
+
+
+def approx_budget_quantiles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile budget per release year."""
+    return cat.approx_budget_quantiles_by_year(_typed(spark, tables_dir))
+
+
+def approx_keywords_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct keyword names per genre."""
+    return cat.approx_keywords_per_genre(_typed(spark, tables_dir))
+
+
+def approx_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keywords on at least one percent of keyword occurrences."""
+    return cat.approx_top_keywords(_typed(spark, tables_dir))
+
+
+# --- streaming ----------------------------------------------------------------------------
+# Each streaming job processes all input available now under a fresh checkpoint
+# folder and returns its output table.  Pointed at the same checkpoint and output
+# again, a job resumes where it stopped.
+
+
+def bronze_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land arriving delivery files in bronze, each exactly once, with the source file name."""
+    run = new_run_dir(spark, "bronze_stream")
+    stream = st.table_stream(spark, table_path(tables_dir, CSV_DELIVERIES))
+    st.run_available(st.bronze_stream(stream, f"{run}/bronze", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/bronze")
+
+
+def stream_movies_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct films per release year, maintained as typed rows arrive."""
+    run = new_run_dir(spark, "stream_movies_by_year")
+    stream = st.table_stream(spark, table_path(tables_dir, FILM_TYPED))
+    st.run_available(st.movies_by_year_stream(stream, f"{run}/report", f"{run}/checkpoint"))
+    return st.read_latest_report(spark, f"{run}/report")
+
+
+def stream_company_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct films per company name, maintained from arriving delivery files."""
+    run = new_run_dir(spark, "stream_company_counts")
+    stream = st.table_stream(spark, table_path(tables_dir, CSV_DELIVERIES))
+    st.run_available(st.company_counts_stream(stream, f"{run}/report", f"{run}/checkpoint"))
+    return st.read_latest_report(spark, f"{run}/report")
+
+
+def stream_deliveries_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and records per UTC delivery day, maintained as files arrive."""
+    run = new_run_dir(spark, "stream_deliveries_per_day")
+    stream = st.table_stream(spark, table_path(tables_dir, CSV_DELIVERIES))
+    st.run_available(st.deliveries_per_day_stream(stream, f"{run}/report", f"{run}/checkpoint"))
+    return st.read_latest_report(spark, f"{run}/report")
+
+
+def stream_latest_film_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current catalogue (latest delivered version per film id), maintained as files arrive."""
+    run = new_run_dir(spark, "stream_latest_film_state")
+    stream = st.table_stream(spark, table_path(tables_dir, CSV_DELIVERIES))
+    for query in st.latest_film_state_stream(stream, f"{run}/changes", f"{run}/set_aside", f"{run}/checkpoint"):
+        st.run_available(query)
+    return st.current_catalogue(spark, f"{run}/changes")
+
+
+def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four quality rules over typed records of all arrived files, maintained incrementally."""
+    run = new_run_dir(spark, "stream_quality_counts")
+    stream = st.table_stream(spark, table_path(tables_dir, CSV_DELIVERIES))
+    st.run_available(st.quality_counts_stream(stream, f"{run}/changes", f"{run}/checkpoint"))
+    return st.quality_report(spark, f"{run}/changes")

@@ -86,7 +86,7 @@ def check_between(df: DataFrame, column: str = "vote_average", bounds: tuple[flo
     )
 
 
-def rule_table(
+def rule_counts_per_id(
     df: DataFrame,
     id_col: str = "id",
     status_col: str = "status",
@@ -94,16 +94,18 @@ def rule_table(
     patterns: Sequence[str] = STATUS_PATTERNS,
     bounds: tuple[float, float] = VOTE_RANGE,
 ) -> DataFrame:
-    """The four rules in one pass: rule, checked_column, violations, success.
-
-    Rows are grouped by id once (partial counts before the shuffle); the other
-    rules ride along as per-id counts, so the table needs a single scan.
-    """
-    per_id = df.groupBy(id_col).agg(
+    """Per id value (NULL included): rows ``n``, status violations ``s``, vote violations ``v``."""
+    return df.groupBy(id_col).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(status_violation(status_col, patterns)).alias("s"),
         F.count_if(range_violation(vote_col, bounds)).alias("v"),
     )
+
+
+def rule_totals(
+    per_id: DataFrame, id_col: str = "id", status_col: str = "status", vote_col: str = "vote_average"
+) -> DataFrame:
+    """The four-row rule table from per-id counts (see :func:`rule_counts_per_id`)."""
     present = F.col(id_col).isNotNull()
     totals = per_id.agg(
         F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).cast("bigint").alias("not_null"),
@@ -117,10 +119,24 @@ def rule_table(
             for rule, col in zip(RULE_ORDER, (id_col, id_col, status_col, vote_col))
         ]
     )
-    return (
-        totals.select(F.inline(rows))
-        .withColumn("success", F.col("violations") == 0)
-    )
+    return totals.select(F.inline(rows)).withColumn("success", F.col("violations") == 0)
+
+
+def rule_table(
+    df: DataFrame,
+    id_col: str = "id",
+    status_col: str = "status",
+    vote_col: str = "vote_average",
+    patterns: Sequence[str] = STATUS_PATTERNS,
+    bounds: tuple[float, float] = VOTE_RANGE,
+) -> DataFrame:
+    """The four rules in one pass: rule, checked_column, violations, success.
+
+    Rows are grouped by id once (partial counts before the shuffle); the other
+    rules ride along as per-id counts, so the table needs a single scan.
+    """
+    per_id = rule_counts_per_id(df, id_col, status_col, vote_col, patterns, bounds)
+    return rule_totals(per_id, id_col, status_col, vote_col)
 
 
 def enforce(rules: DataFrame) -> list:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelhouse.catalogue import COMPANIES, COUNTRIES, GENRES, KEYWORDS, RAW_COLUMNS, ListSpec
 from reelhouse.functions.casts import utc_year
 from reelhouse.functions.lists import element_names, parse_list
+from reelhouse.operators.nested import flatten_list, surviving_films
 
 
 def film_rows(typed: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -332,3 +333,77 @@ def budget_quantiles_by_year(typed: DataFrame) -> DataFrame:
     triples = film_rows(typed, dedupe=False).where(F.col("budget") > 0).select("id", "budget", "year").distinct()
     q = _nearest_rank(triples, "year", "budget", {"median_budget": 0.5, "p90_budget": 0.9})
     return q.select("year", F.col("n").cast("bigint").alias("films"), "median_budget", "p90_budget")
+
+
+# --- duplicates and approximate reports ----------------------------------------------------
+
+
+def title_key(c: str = "title") -> Column:
+    """Title lower-cased, trimmed, with inner runs of white space made one space."""
+    return F.regexp_replace(F.regexp_replace(F.lower(F.col(c)), r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
+
+
+def duplicate_title_candidates(typed: DataFrame) -> DataFrame:
+    """Distinct ids sharing a normalized title and release year (two or more)."""
+    rows = typed.where(F.col("id").isNotNull() & F.col("title").isNotNull() & F.col("release_date").isNotNull())
+    keyed = rows.select(title_key().alias("title_key"), utc_year("release_date").alias("release_year"), "id").distinct()
+    groups = keyed.groupBy("title_key", "release_year").agg(
+        F.count(F.lit(1)).alias("films"), F.array_sort(F.collect_list("id")).alias("ids")
+    )
+    return groups.where(F.col("films") >= 2).select("title_key", "release_year", "ids", "films")
+
+
+def approx_movies_by_company(typed: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """movies_by_company's groups with a HyperLogLog++ estimate of distinct films.
+
+    The sketch is merged from per-task partial sketches, so a hot company costs a
+    fixed-size register array rather than its set of ids.  A NULL id counts as
+    one more value, as in the exact report.
+    """
+    pairs = flatten_list(surviving_films(typed).select("id", COMPANIES.column), COMPANIES)
+    return pairs.groupBy("production_company_name").agg(
+        (F.approx_count_distinct("id", rsd) + F.when(F.count_if(F.col("id").isNull()) > 0, 1).otherwise(0))
+        .cast("bigint").alias("approx_count_movies")
+    )
+
+
+def approx_budget_quantiles_by_year(typed: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median and 90th percentile budget per year from a mergeable quantile summary.
+
+    ``percentile_approx`` returns values that occur in the data with a rank error of
+    at most ``n / accuracy``.
+    """
+    triples = film_rows(typed, dedupe=False).where(F.col("budget") > 0).select("id", "budget", "year").distinct()
+    q = triples.groupBy("year").agg(
+        F.count(F.lit(1)).alias("films"),
+        F.percentile_approx("budget", [0.5, 0.9], accuracy).alias("q"),
+    )
+    return q.select("year", "films", F.col("q")[0].alias("median_budget"), F.col("q")[1].alias("p90_budget"))
+
+
+def approx_keywords_per_genre(typed: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct keyword names per genre (HyperLogLog++)."""
+    rows = film_rows(typed, dedupe=False).select(names_of(GENRES).alias("gs"), names_of(KEYWORDS).alias("ks"))
+    pairs = rows.where(F.size("ks") > 0).select(F.explode("gs").alias("genre_name"), "ks").select(
+        "genre_name", F.explode("ks").alias("keyword_name")
+    )
+    return pairs.groupBy("genre_name").agg(F.approx_count_distinct("keyword_name", rsd).alias("approx_keywords"))
+
+
+def approx_top_keywords(typed: DataFrame, share: float = 0.01) -> DataFrame:
+    """Keywords on at least ``share`` of all (film row, keyword) occurrences, with their counts.
+
+    Counts are summed with map-side partial aggregation (one counter per keyword
+    per task), which makes them exact and so within any approximation bound.  The
+    total is a one-row aggregate joined on a constant key.
+    """
+    rows = film_rows(typed).select(names_of(KEYWORDS).alias("ks"))
+    occurrences = rows.select(F.explode("ks").alias("keyword_name"))
+    counts = occurrences.groupBy("keyword_name").agg(F.count(F.lit(1)).alias("approx_occurrences"))
+    total = occurrences.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(1))
+    return (
+        counts.withColumn("_k", F.lit(1))
+        .join(total, "_k")
+        .where(F.col("approx_occurrences") >= F.col("total") * F.lit(share))
+        .select("keyword_name", "approx_occurrences")
+    )

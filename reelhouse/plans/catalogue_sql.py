@@ -164,3 +164,15 @@ SELECT genre_name, count(*) AS films,
        CASE WHEN count(DISTINCT budget) >= 2 AND var_pop(revenue) > 0 THEN regr_r2(revenue, budget) END AS r2
 FROM t GROUP BY genre_name
 """
+
+DUPLICATE_TITLE_CANDIDATES_SQL = """
+WITH k AS (
+  SELECT DISTINCT
+    regexp_replace(regexp_replace(lower(title), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g') AS title_key,
+    CAST(year(release_date AT TIME ZONE 'UTC') AS INTEGER) AS release_year, id
+  FROM film_typed
+  WHERE id IS NOT NULL AND title IS NOT NULL AND release_date IS NOT NULL
+)
+SELECT title_key, release_year, list_sort(array_agg(id)) AS ids, count(*) AS films
+FROM k GROUP BY 1, 2 HAVING count(*) >= 2
+"""

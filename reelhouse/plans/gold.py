@@ -130,3 +130,57 @@ def movies_by_year(films: DataFrame) -> DataFrame:
         .distinct()
     )
     return pairs.groupBy("release_year").agg(F.count(F.lit(1)).alias("count"))
+
+
+# --- variants the reports describe ----------------------------------------------------------
+
+
+def genre_popularity_per_film(films: DataFrame, now: datetime = AS_OF, years: int = 10) -> DataFrame:
+    """Mean popularity per genre with each film counted once per distinct popularity.
+
+    Same surviving rows and date filter as :func:`genre_popularity`, then distinct
+    (id, genre_name, popularity) triples, so keyword, company and country counts no
+    longer weight a film.
+    """
+    recent = filter_trailing_years(surviving_films(films), now, years)
+    triples = (
+        recent.select("id", F.explode(GENRES.column).alias("_g"), "popularity")
+        .select("id", F.col("_g.name").alias("genre_name"), "popularity")
+        .distinct()
+    )
+    return (
+        triples.groupBy("genre_name")
+        .agg(F.avg("popularity").alias("average_popularity"))
+        .orderBy(F.col("average_popularity").desc_nulls_last())
+    )
+
+
+def budget_change_by_year(films: DataFrame) -> DataFrame:
+    """Year-over-year relative change of the mean budget (NULL when the prior year is missing).
+
+    The yearly table has one row per year, so the previous year is joined by key
+    rather than read through a window over a single partition.
+    """
+    yearly = budget_by_year(films).where(F.col("year").isNotNull())
+    prior = yearly.select((F.col("year") + 1).alias("year"), F.col("avg_budget").alias("prev_avg_budget"))
+    return (
+        yearly.join(prior, "year", "left")
+        .select(
+            "year",
+            "avg_budget",
+            "prev_avg_budget",
+            ((F.col("avg_budget") - F.col("prev_avg_budget")) / F.col("prev_avg_budget")).alias("change"),
+        )
+        .orderBy(F.col("year").desc())
+    )
+
+
+def genre_profit_ranked(films: DataFrame, now: datetime = AS_OF, years: int = 20) -> DataFrame:
+    """Mean profit per (year, genre) over the trailing years, ranked within each year."""
+    tuples = genre_financials(filter_trailing_years(films, now, years))
+    groups = tuples.groupBy("year", "genre_name").agg(
+        F.count(F.lit(1)).alias("films"),
+        F.avg(F.col("revenue").cast("bigint") - F.col("budget")).alias("avg_profit"),
+    )
+    w = Window.partitionBy("year").orderBy(F.col("avg_profit").desc())
+    return groups.withColumn("rank", F.rank().over(w)).orderBy(F.col("year").desc_nulls_last(), "rank")

@@ -18,6 +18,7 @@ import io
 import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,9 @@ from reelhouse.catalogue import RAW_COLUMNS
 
 _WIDTH = len(RAW_COLUMNS)
 
+# Ship this module's record splitter by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _split_text(text: str | None) -> list[list[str]] | None:
     if text is None:

@@ -6,6 +6,7 @@ import pytest
 
 from reelhouse import jobs
 from reelhouse.plans import catalogue_sql as cs
+from reelhouse.plans import gold_sql
 from reelhouse.plans import layers_sql as ls
 from reelhouse.plans import quality_sql as qs
 from reelhouse.plans import records_sql as rs
@@ -58,3 +59,19 @@ CASES = [
 def test_job_matches_reference_sql(spark, sf001, name, sql, rel):
     df = getattr(jobs, name)(spark, sf001)
     assert_matches_sql(df, sf001, sql, rel=rel)
+
+
+
+
+VARIANTS = [
+    ("genre_popularity_per_film", gold_sql.GENRE_POPULARITY_PER_FILM_SQL, 1e-9),
+    ("budget_change_by_year", gold_sql.BUDGET_CHANGE_BY_YEAR_SQL, 1e-12),
+    ("genre_profit_ranked", gold_sql.GENRE_PROFIT_RANKED_SQL, 1e-12),
+    ("duplicate_title_candidates", cs.DUPLICATE_TITLE_CANDIDATES_SQL, 0),
+]
+
+
+@pytest.mark.parametrize("name,sql,rel", VARIANTS, ids=[c[0] for c in VARIANTS])
+def test_variant_matches_reference_sql(spark, sf001, name, sql, rel):
+    df = getattr(jobs, name)(spark, sf001)
+    assert_matches_sql(df, sf001, sql, rel=rel)
