@@ -18,7 +18,7 @@ from reelhouse.operators import cleaning, nested, quality, records
 from reelhouse.operators.profiling import list_cell_profile
 from reelhouse.plans import catalogue_reports as cat
 from reelhouse.plans import deliveries as dv
-from reelhouse.plans import gold, layers
+from reelhouse.plans import gold, layers, models, refresh
 from reelhouse.session import new_run_dir
 from reelhouse.sources import deliveries as dl
 from reelhouse.sources.layers import check_file_count as _check_file_count
@@ -431,3 +431,24 @@ def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = st.table_stream(spark, table_path(tables_dir, CSV_DELIVERIES))
     st.run_available(st.quality_counts_stream(stream, f"{run}/changes", f"{run}/checkpoint"))
     return st.quality_report(spark, f"{run}/changes")
+
+
+# --- graph and learning -------------------------------------------------------------------
+
+
+def company_collaboration_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of production companies connected by co-producing films."""
+    return models.company_collaboration_components(_typed(spark, tables_dir))
+
+
+def popularity_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A popularity model from genres, budget, runtime and year, scored on every film row."""
+    return models.popularity_prediction(_typed(spark, tables_dir))
+
+
+def catalogue_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest, type, gate (quarantining failing rows), flatten and run the six reports.
+
+    Runs in a fresh work folder; the returned step log lists each step and its output.
+    """
+    return refresh.refresh_catalogue(spark, _deliveries(spark, tables_dir), new_run_dir(spark, "refresh"))
