@@ -65,7 +65,12 @@ def flatten_countries(df: DataFrame) -> DataFrame:
 
 
 def flatten_all(df: DataFrame, outer: bool = False) -> DataFrame:
-    """Chain the four flattens: one row per genre x keyword x company x country."""
+    """Chain the four flattens: one row per genre x keyword x company x country.
+
+    All four lists are parsed once per input row before any explode, so no JSON
+    is parsed again on the multiplied rows.
+    """
+    df = parse_lists(df)
     for spec in LIST_SPECS:
         df = flatten_list(df, spec, outer=outer)
     return df
