@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from reelhouse import jobs
@@ -61,8 +63,6 @@ def test_job_matches_reference_sql(spark, sf001, name, sql, rel):
     assert_matches_sql(df, sf001, sql, rel=rel)
 
 
-
-
 VARIANTS = [
     ("genre_popularity_per_film", gold_sql.GENRE_POPULARITY_PER_FILM_SQL, 1e-9),
     ("budget_change_by_year", gold_sql.BUDGET_CHANGE_BY_YEAR_SQL, 1e-12),
@@ -75,3 +75,15 @@ VARIANTS = [
 def test_variant_matches_reference_sql(spark, sf001, name, sql, rel):
     df = getattr(jobs, name)(spark, sf001)
     assert_matches_sql(df, sf001, sql, rel=rel)
+
+
+ALL_CASES = CASES + VARIANTS
+
+
+@pytest.mark.parametrize("name,sql,rel", ALL_CASES, ids=[c[0] for c in ALL_CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name, sql, rel):
+    """The same comparisons on a small copy of the tables with nulls, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    assert_matches_sql(getattr(jobs, name)(spark, odd), odd, sql, rel=rel)
