@@ -20,9 +20,9 @@ def company_collaboration_components(typed: DataFrame) -> DataFrame:
     One row per company id found on any row: component_id (smallest id in the
     cluster) and component_size.
     """
-    companies = typed.dropDuplicates().select(
-        F.transform(parse_list(COMPANIES), lambda e: e.getField("id")).alias("ids")
-    )
+    # Repeated rows add no new links, so rows are not deduplicated (that would
+    # shuffle whole rows, text columns included, for nothing).
+    companies = typed.select(F.transform(parse_list(COMPANIES), lambda e: e.getField("id")).alias("ids"))
     nodes = companies.select(F.explode("ids").alias("node")).where(F.col("node").isNotNull()).distinct()
     labels = connected_components(nodes, star_edges(companies, "ids"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))

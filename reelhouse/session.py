@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     # Timestamps written as INT64 micros carry usable min/max statistics for pushdown.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (dedup sets, per-id versions) grows with the catalogue: keep it in RocksDB.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
