@@ -33,7 +33,7 @@ RAW_COLUMNS = (
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS])
 
 # Target type of each cast column in the typed (silver) layer.  revenue is a
-# 32-bit int as in the original pipeline; pass a different map to widen it.
+# 32-bit int by default; pass a different map to widen it.
 TYPED_CASTS = {
     "id": "int",
     "budget": "bigint",

@@ -4,8 +4,8 @@ Steps run in order and each writes its own folder under the run's work folder.
 A step whose folder already holds a committed output (``_SUCCESS``) is skipped,
 so rerunning after a stop resumes at the first unfinished step.
 
-The gate either fails the run (``on_violation="fail"``, the original pipeline's
-behaviour: nothing downstream is published) or publishes the rows that pass
+The gate either fails the run (``on_violation="fail"``: nothing downstream is
+published) or publishes the rows that pass
 every rule and quarantines the rest with their reasons (``"quarantine"``).
 """
 
