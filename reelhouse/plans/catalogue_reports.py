@@ -24,12 +24,25 @@ from reelhouse.functions.lists import element_names, parse_list
 from reelhouse.operators.nested import flatten_list, surviving_films
 
 
-def film_rows(typed: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Typed rows with an id; exact repeats removed when ``dedupe`` (needed only where
-    a report sums or counts rows rather than distinct films)."""
+def row_fingerprint(columns) -> Column:
+    """SHA-256 of a row's full content (NULLs included), to tell exact repeats apart."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+
+
+def film_rows(typed: DataFrame, dedupe: bool = True, keep: list[str] | None = None) -> DataFrame:
+    """Typed rows with an id and ``year``; exact repeats removed when ``dedupe``.
+
+    Removing repeats matters only where a report sums or counts rows rather than
+    distinct films.  With ``keep``, only those columns and a fingerprint of the
+    whole row are shuffled for the deduplication, not every column's text.
+    """
     rows = typed.where(F.col("id").isNotNull())
     if dedupe:
-        rows = rows.dropDuplicates([c for c in RAW_COLUMNS if c in typed.columns])
+        full = [c for c in RAW_COLUMNS if c in typed.columns]
+        if keep is None:
+            rows = rows.dropDuplicates(full)
+        else:
+            rows = rows.select(*keep, row_fingerprint(full).alias("__row")).dropDuplicates().drop("__row")
     return rows.withColumn("year", utc_year("release_date"))
 
 
@@ -69,7 +82,8 @@ def genre_year_summary(typed: DataFrame) -> DataFrame:
     Summed first per (year, genre, id), then per (year, genre), so a popular genre
     reaches its reducer as one partial row per film.
     """
-    pairs = _explode_names(film_rows(typed), GENRES, "genre_name", "id", "year", "popularity", "budget", "revenue")
+    rows = film_rows(typed, keep=["id", "release_date", "popularity", "budget", "revenue", "genres"])
+    pairs = _explode_names(rows, GENRES, "genre_name", "id", "year", "popularity", "budget", "revenue")
     per_film = pairs.groupBy("year", "genre_name", "id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("popularity").alias("pop_sum"),
@@ -88,7 +102,7 @@ def genre_year_summary(typed: DataFrame) -> DataFrame:
 
 def genre_vote_average(typed: DataFrame) -> DataFrame:
     """Vote-count-weighted mean rating per genre over rows with a usable vote."""
-    rows = film_rows(typed).where(
+    rows = film_rows(typed, keep=["id", "release_date", "vote_average", "vote_count", "genres"]).where(
         F.col("vote_average").between(0.0, 10.0) & ~F.isnan("vote_average") & (F.col("vote_count") > 0)
     )
     pairs = _explode_names(rows, GENRES, "genre_name", "id", "vote_average", "vote_count")
@@ -397,7 +411,7 @@ def approx_top_keywords(typed: DataFrame, share: float = 0.01) -> DataFrame:
     per task), which makes them exact and so within any approximation bound.  The
     total is a one-row aggregate joined on a constant key.
     """
-    rows = film_rows(typed).select(names_of(KEYWORDS).alias("ks"))
+    rows = film_rows(typed, keep=["id", "release_date", "keywords"]).select(names_of(KEYWORDS).alias("ks"))
     occurrences = rows.select(F.explode("ks").alias("keyword_name"))
     counts = occurrences.groupBy("keyword_name").agg(F.count(F.lit(1)).alias("approx_occurrences"))
     total = occurrences.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(1))

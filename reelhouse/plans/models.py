@@ -12,6 +12,7 @@ from reelhouse.catalogue import COMPANIES, GENRES
 from reelhouse.functions.casts import utc_year
 from reelhouse.functions.lists import element_names, parse_list
 from reelhouse.operators.components import connected_components, star_edges
+from reelhouse.plans.catalogue_reports import film_rows
 
 
 def company_collaboration_components(typed: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def company_collaboration_components(typed: DataFrame) -> DataFrame:
 
 def popularity_features(typed: DataFrame) -> DataFrame:
     """One row per film row with an id: genre names, budget, runtime, year and the label."""
-    rows = typed.where(F.col("id").isNotNull()).dropDuplicates()
+    rows = film_rows(typed, keep=["id", "title", "popularity", "genres", "budget", "runtime", "release_date"])
     budget = F.col("budget").cast("double")
     return rows.select(
         "id",
