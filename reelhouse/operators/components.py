@@ -1,12 +1,15 @@
 """Connected components of a graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts with its own id
-as label; each round a node takes the smallest label among itself and its
-neighbours, then jumps to its label's label.  Jumping halves chain lengths, so
-long chains converge in a logarithmic number of rounds.  Each round is a few
-joins and group-bys with partial aggregation; labels are checkpointed to the
-shared checkpoint folder every round, which keeps lineage short and lets a job
-survive lost executors without recomputing earlier rounds.
+The graph is contracted by alternating large-star and small-star steps.  In both,
+every node finds the smallest node next to it; the large step then hangs the node's
+larger neighbours on that minimum, the small step its smaller ones and itself.  Each
+step keeps what is connected connected, and the steps go on until they change nothing:
+then every node hangs directly on the smallest node of its component.  Long chains
+shrink by a factor with each pair of steps, so their length needs no limit.
+
+Edges and minima are stored in the shared checkpoint folder between the steps.  A step
+survives lost executors, and its join reads both sides through plain shuffles, so
+adaptive execution can split the many edges of a hub.
 """
 
 from __future__ import annotations
@@ -16,39 +19,54 @@ from pyspark.sql import functions as F
 
 
 def star_edges(groups: DataFrame, members: str) -> DataFrame:
-    """Edges linking every member of a group to the group's smallest member.
+    """Distinct edges linking every member of a group to the group's smallest member.
 
     A group of n members yields n - 1 edges (not n(n - 1)/2 pairs) and the same
     connectivity.  ``members`` is an array column of node ids.
     """
     ids = F.array_distinct(F.filter(F.col(members), lambda x: x.isNotNull()))
     star = groups.select(F.array_min(ids).alias("src"), F.explode(ids).alias("dst"))
-    return star.where(F.col("src") != F.col("dst"))
+    return star.where(F.col("src") != F.col("dst")).distinct()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
+    least = both.groupBy("node").agg(F.min("parent").alias("least")).checkpoint()
+    larger = both.where(F.col("parent") > F.col("node")).join(least, "node")
+    return larger.select(F.col("parent").alias("node"), F.least("node", "least").alias("parent")).distinct().checkpoint()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("node").agg(F.min("parent").alias("least")).checkpoint()
+    others = links.join(least, "node").where(F.col("parent") != F.col("least"))
+    moved = others.select(F.col("parent").alias("node"), F.col("least").alias("parent"))
+    return least.select("node", F.col("least").alias("parent")).unionByName(moved).distinct().checkpoint()
+
+
+def _state(links: DataFrame) -> tuple:
+    """A number of edges and a sum over their hashes that tell whether a step changed anything."""
+    digest = F.sum(F.xxhash64("node", "parent").cast("decimal(20,0)"))
+    return tuple(links.agg(F.count(F.lit(1)), digest).first())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with component the smallest node id in each node's component.
 
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (undirected).
+    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (undirected).  Nulls,
+    loops and repeated edges link nothing.  A node without edges is its own component.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        merged = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        hop = merged.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = merged.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    links = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("parent"))
+        .distinct()
+        .checkpoint()
+    )
+    before, now = None, _state(links)
+    while now != before and now[0]:
+        links = _small_star(_large_star(links))
+        before, now = now, _state(links)
+    roots = links.select("node", F.col("parent").alias("component"))
+    return (
+        nodes.select("node").distinct().join(roots, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )

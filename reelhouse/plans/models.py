@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +25,10 @@ def company_collaboration_components(typed: DataFrame) -> DataFrame:
     # shuffle whole rows, text columns included, for nothing).
     companies = typed.select(F.transform(parse_list(COMPANIES), lambda e: e.getField("id")).alias("ids"))
     nodes = companies.select(F.explode("ids").alias("node")).where(F.col("node").isNotNull()).distinct()
-    labels = connected_components(nodes, star_edges(companies, "ids"))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("production_company_id"), F.col("label").alias("component_id"), "component_size"
+    found = connected_components(nodes, star_edges(companies, "ids"))
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return found.join(sizes, "component").select(
+        F.col("node").alias("production_company_id"), F.col("component").alias("component_id"), "component_size"
     )
 
 
@@ -62,7 +62,8 @@ def popularity_prediction(typed: DataFrame, reg_param: float = 0.1) -> DataFrame
     train = features.where(~F.col("held_out") & F.col("popularity").isNotNull() & ~F.isnan("popularity"))
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="genre_names", outputCol="genre_vec", binary=True, minDF=1.0),
+            # Hashed names need no vocabulary, so none is gathered or cut short.
+            HashingTF(inputCol="genre_names", outputCol="genre_vec", binary=True, numFeatures=1024),
             VectorAssembler(
                 inputCols=["genre_vec", "log_budget", "budget_unknown", "runtime_min", "runtime_unknown", "year", "year_unknown"],
                 outputCol="features",

@@ -38,13 +38,15 @@ def _union_find(groups):
     return {x: find(x) for x in parent}
 
 
-def test_components_on_a_long_chain(spark):
-    groups = [[i, i + 1] for i in range(1, 40)] + [[100, 101, 102], [200], [None, 300]]
+def test_components_on_a_long_chain_in_the_hard_order(spark):
+    # 1, 400, 399, ..., 2: the smallest id has to travel the whole way.
+    chain = [1, *range(400, 1, -1)]
+    groups = [list(pair) for pair in zip(chain, chain[1:])] + [[1001, 1002, 1003], [2000], [None, 3000], [1002, 1002]]
     df = spark.createDataFrame([(g,) for g in groups], "ids array<int>")
     nodes = df.select(F.explode("ids").alias("node")).where(F.col("node").isNotNull())
-    got = {r.node: r.label for r in connected_components(nodes, star_edges(df, "ids")).collect()}
-    want = _union_find(groups)
-    assert got == {k: min(v for kk, v in want.items() if want[kk] == want[k]) for k in want}
+    got = {r.node: r.component for r in connected_components(nodes, star_edges(df, "ids")).collect()}
+    want = {**dict.fromkeys(chain, 1), 1001: 1001, 1002: 1001, 1003: 1001, 2000: 2000, 3000: 3000}
+    assert got == want
 
 
 def test_company_components_match_union_find(spark, sf001):
