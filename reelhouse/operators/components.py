@@ -7,7 +7,7 @@ step keeps what is connected connected, and the steps go on until they change no
 then every node hangs directly on the smallest node of its component.  Long chains
 shrink by a factor with each pair of steps, so their length needs no limit.
 
-Edges and minima are stored in the shared checkpoint folder between the steps.  A step
+Edges and minima are stored in the session's shared folder between the steps.  A step
 survives lost executors, and its join reads both sides through plain shuffles, so
 adaptive execution can split the many edges of a hub.
 """
@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.session import stored
+
 
 def star_edges(groups: DataFrame, members: str) -> DataFrame:
     """Distinct edges linking every member of a group to the group's smallest member.
@@ -31,16 +33,17 @@ def star_edges(groups: DataFrame, members: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
-    least = both.groupBy("node").agg(F.min("parent").alias("least")).checkpoint()
+    least = stored(both.groupBy("node").agg(F.min("parent").alias("least")), "components")
     larger = both.where(F.col("parent") > F.col("node")).join(least, "node")
-    return larger.select(F.col("parent").alias("node"), F.least("node", "least").alias("parent")).distinct().checkpoint()
+    hung = larger.select(F.col("parent").alias("node"), F.least("node", "least").alias("parent")).distinct()
+    return stored(hung, "components")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    least = links.groupBy("node").agg(F.min("parent").alias("least")).checkpoint()
+    least = stored(links.groupBy("node").agg(F.min("parent").alias("least")), "components")
     others = links.join(least, "node").where(F.col("parent") != F.col("least"))
     moved = others.select(F.col("parent").alias("node"), F.col("least").alias("parent"))
-    return least.select("node", F.col("least").alias("parent")).unionByName(moved).distinct().checkpoint()
+    return stored(least.select("node", F.col("least").alias("parent")).unionByName(moved).distinct(), "components")
 
 
 def _state(links: DataFrame) -> tuple:
@@ -55,12 +58,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (undirected).  Nulls,
     loops and repeated edges link nothing.  A node without edges is its own component.
     """
-    links = (
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("parent"))
-        .distinct()
-        .checkpoint()
+    links = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("parent")
     )
+    links = stored(links.distinct(), "components")
     before, now = None, _state(links)
     while now != before and now[0]:
         links = _small_star(_large_star(links))

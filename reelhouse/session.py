@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job over this catalogue wants; apply them when building a session.
 RECOMMENDED_CONF = {
@@ -52,3 +52,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/reelhouse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written as a table in the shared folder and read again.
+
+    Like ``checkpoint()``, this cuts lineage and survives lost executors.  It also frees
+    later plans from what Spark has inferred about the rows, which grows with every round
+    of a loop until planning takes longer than the work.
+    """
+    folder = new_run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
