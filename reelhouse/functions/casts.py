@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_DECIMAL_OR_NAN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan))$"
+_DATE_AND_TIME = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]*)?)?)?)?)?$"
 _SURROUNDING_SPACE = r"^\s+|\s+$"
 
 
@@ -39,16 +41,17 @@ def lenient_integer(c: Column | str, type_name: str = "int") -> Column:
 
 def lenient_double(c: Column | str) -> Column:
     """Text to double: decimals, exponents and ``NaN`` are read; other text gives NULL."""
-    return _col(c).try_cast("double")
+    return F.when(strip_spaces(c).rlike(_DECIMAL_OR_NAN), _col(c).try_cast("double"))
 
 
 def utc_timestamp(c: Column | str) -> Column:
     """Text to a timestamp read as UTC wall-clock time, whatever the session zone.
 
     Accepts ``yyyy``, ``yyyy-M`` and ``yyyy-M-d`` (one- or two-digit parts), with an
-    optional time of day.  Impossible dates such as ``2015-02-30`` give NULL.
+    optional time of day.  Impossible dates such as ``2015-02-30`` give NULL, and so does
+    any other text, times with a zone or an offset included.
     """
-    local = _col(c).try_cast("timestamp_ntz")
+    local = F.when(strip_spaces(c).rlike(_DATE_AND_TIME), _col(c).try_cast("timestamp_ntz"))
     return F.make_timestamp(
         F.year(local),
         F.month(local),

@@ -117,9 +117,16 @@ def films_after_cutoff(spark: SparkSession, tables_dir: str, now: datetime = gol
 # --- silver layers from raw records ---------------------------------------------------------
 
 
-def silver_typed_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw catalogue rows typed leniently: the rows the typed layer publishes after the gate."""
-    return layers.typed_rows(_records(spark, tables_dir))
+def silver_typed_layer(spark: SparkSession, tables_dir: str, publish_to: str | None = None) -> DataFrame:
+    """Raw catalogue rows typed leniently.
+
+    With ``publish_to``, the rule table is written to ``rules`` in that folder, and the rows to
+    ``typed`` if every rule passes.  Else ``QualityGateError`` is raised and an earlier layer stays.
+    """
+    typed = layers.typed_rows(_records(spark, tables_dir))
+    if publish_to:
+        layers.publish_gated(spark, typed, f"{publish_to}/typed", f"{publish_to}/rules")
+    return typed
 
 
 def silver_nested_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,29 +153,36 @@ def silver_clean_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- quality rules ------------------------------------------------------------------------
 
 
-def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _reported(rules: DataFrame, fail: bool) -> DataFrame:
+    """The rule rows; with ``fail``, a broken rule raises ``QualityGateError`` instead."""
+    if fail:
+        quality.enforce(rules)
+    return rules
+
+
+def check_not_null(spark: SparkSession, tables_dir: str, fail: bool = False) -> DataFrame:
     """Rows of the typed table without a film id."""
-    return quality.check_not_null(_typed(spark, tables_dir), "id")
+    return _reported(quality.check_not_null(_typed(spark, tables_dir), "id"), fail)
 
 
-def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_unique(spark: SparkSession, tables_dir: str, fail: bool = False) -> DataFrame:
     """Rows of the typed table whose film id repeats."""
-    return quality.check_unique(_typed(spark, tables_dir), "id")
+    return _reported(quality.check_unique(_typed(spark, tables_dir), "id"), fail)
 
 
-def check_matches_any(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_matches_any(spark: SparkSession, tables_dir: str, fail: bool = False) -> DataFrame:
     """Present statuses that match none of the allowed patterns."""
-    return quality.check_matches_any(_typed(spark, tables_dir), "status")
+    return _reported(quality.check_matches_any(_typed(spark, tables_dir), "status"), fail)
 
 
-def check_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_between(spark: SparkSession, tables_dir: str, fail: bool = False) -> DataFrame:
     """Present vote averages that are NaN or outside [0, 10]."""
-    return quality.check_between(_typed(spark, tables_dir), "vote_average")
+    return _reported(quality.check_between(_typed(spark, tables_dir), "vote_average"), fail)
 
 
-def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_gate(spark: SparkSession, tables_dir: str, fail: bool = False) -> DataFrame:
     """The four rules on the typed table in one pass (the table a gate enforces)."""
-    return quality.rule_table(_typed(spark, tables_dir))
+    return _reported(quality.rule_table(_typed(spark, tables_dir)), fail)
 
 
 def film_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

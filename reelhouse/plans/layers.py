@@ -64,14 +64,15 @@ def publish_clean_split(typed: DataFrame, clean_path: str, quarantine_path: str,
     """Write rows passing every rule to ``clean_path`` and the others, with reasons, to quarantine.
 
     Rules are evaluated once into a staging table; both outputs are read from it,
-    so no row is lost or doubled between them.
+    so no row is lost or doubled between them.  The clean layer comes last: once it is
+    complete, the quarantine is, too, and a run stopped between them starts the step again.
     """
     clean, quarantine = split_clean(typed)
     flagged = quarantine.unionByName(clean.withColumn("failed_rules", F.array().cast("array<string>")))
     write_layer(flagged, staging_path)
     staged = typed.sparkSession.read.parquet(staging_path)
-    write_layer(staged.where(F.size("failed_rules") == 0).select(*typed.columns), clean_path)
     write_layer(staged.where(F.size("failed_rules") > 0), quarantine_path)
+    write_layer(staged.where(F.size("failed_rules") == 0).select(*typed.columns), clean_path)
 
 
 def wide_layer(typed: DataFrame) -> DataFrame:

@@ -34,12 +34,14 @@ from reelhouse.sources.deliveries import delivery_records, split_csv_records
 
 
 def table_stream(spark: SparkSession, table_file: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files named like ``table_file`` in its folder."""
-    schema = spark.read.parquet(table_file).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", os.path.basename(table_file))
+    """A stream over a stored table's Parquet files: those in its folder, or the one file that it is."""
+    reader = spark.readStream.schema(spark.read.parquet(table_file).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(os.path.dirname(table_file) or ".")
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_file)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(table_file)
+    return reader.option("pathGlobFilter", os.path.basename(table_file)).parquet(os.path.dirname(table_file) or ".")
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:

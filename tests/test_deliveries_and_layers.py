@@ -161,3 +161,12 @@ def test_gate_publishes_clean_rows(spark, sf001):
     rows = publish_gated(spark, clean, f"{run}/typed", f"{run}/rules")
     assert all(r["success"] for r in rows)
     assert spark.read.parquet(f"{run}/typed").count() == clean.count()
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    from reelhouse import jobs
+
+    folder = tmp_path / "film_typed.parquet"
+    spark.read.parquet(f"{sf0001}/film_typed.parquet").repartition(3).write.parquet(str(folder))
+    streamed = jobs.stream_movies_by_year(spark, str(tmp_path)).collect()
+    assert streamed and sorted(streamed) == sorted(jobs.movies_by_year(spark, str(tmp_path)).select(*streamed[0].__fields__).collect())

@@ -6,9 +6,8 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reelhouse.catalogue import GENRES, KEYWORDS, COMPANIES
+from reelhouse.catalogue import GENRES, KEYWORDS
 from reelhouse.functions.casts import lenient_double, lenient_integer, utc_timestamp, utc_year
 from reelhouse.operators.nested import flatten_list
 from reelhouse.sources.deliveries import delivery_records, record_counts
@@ -66,35 +65,20 @@ def test_list_rule(spark, cell, want):
     assert got == want
 
 
-def _shape(spark, column, cells):
-    df = spark.createDataFrame([(1, cells[0]), (2, cells[1])], f"id int, {column} string")
-    return df
+def test_flatten_keeps_repeats_and_drops_films_without_elements(spark):
+    listed = '[{"id": 9, "name": "harbour"}, null, {"id": 9, "name": "harbour"}, {"id": 4}]'
+    films = [(50, listed), (50, listed), (51, "[]"), (52, None), (None, '[{"id": 1, "name": "tide"}]')]
+    got = flatten_list(spark.createDataFrame(films, "id int, keywords string"), KEYWORDS).collect()
+    each = [(50, 9, "harbour"), (50, 9, "harbour"), (50, 4, None), (50, None, None)]
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [*each, *each, (None, 1, "tide")]))
 
 
-NULLABLE = True
-
-
-@pytest.mark.parametrize(
-    "spec,cells,rows",
-    [
-        (GENRES, ['[{"id": 28, "name": "Action"}, {"id": 12, "name": "Quest"}, {"id": 14, "name": "Myth"}, '
-                  '{"id": 878, "name": "Space"}]', '[{"id": 29, "name": "Action"}]'], 5),
-        (KEYWORDS, ['[{"id": 1463, "name": "old harbour"}, {"id": 2964, "name": "future"}]',
-                    '[{"id": 123, "name": "storm"}]'], 3),
-        (COMPANIES, ['[{"name":"A","id":1},{"name":"B","id":2},{"name":"C","id":3},{"name":"D","id":4},'
-                     '{"name":"E","id":5},{"name":"F","id":6}]', '[{"name":"G","id":7}]'], 7),
-    ],
-)
-def test_flatten_shapes(spark, spec, cells, rows):
-    out = flatten_list(_shape(spark, spec.column, cells), spec)
-    assert out.count() == rows
-    assert out.schema == T.StructType(
-        [
-            T.StructField("id", T.IntegerType(), NULLABLE),
-            T.StructField(spec.id_out, T.IntegerType(), NULLABLE),
-            T.StructField(spec.name_out, T.StringType(), NULLABLE),
-        ]
-    )
+def test_casts_reject_what_only_looks_like_a_value(spark):
+    doubles = spark.createDataFrame([("12d",), ("0x1p3",), ("Infinity",), ("-inf",), ("1e3f",)], "t string")
+    assert [r[0] for r in doubles.select(lenient_double("t")).collect()] == [None] * 5
+    dates = ["2015-03-04 10:00:00+05:00", "12015-03-04", "2015-03-04T10:00:00Z", "+2015", "2015-03-04 10:00 CET"]
+    frame = spark.createDataFrame([(t,) for t in dates], "t string")
+    assert [r[0] for r in frame.select(utc_timestamp("t")).collect()] == [None] * 5
 
 
 # A made-up delivery file for the test: quoted commas, doubled quotes, an inner
