@@ -34,6 +34,8 @@ class SortedProjections:
         self.keys, self.vectors = keys, vectors
         squares = (vectors**2).sum(axis=1)
         self.longest = squares.max()
+        # Half as wide, for first scores; the best are computed again from the vectors themselves.
+        self.rough = (vectors / sqrt(self.longest)).astype(np.float32)
         self.lines = np.random.default_rng(7).standard_normal((vectors.shape[1] + 1, LINES))
         places = np.column_stack([vectors, np.sqrt(self.longest - squares)]) @ self.lines
         self.order = np.argsort(places, axis=0, kind="stable").T.ravel()
@@ -47,6 +49,7 @@ class SortedProjections:
         own_places = query @ self.lines[:-1]
         centre = own_places + self.apart * np.arange(LINES)
         length = float(query @ query)
+        rough_query = (query * sqrt(self.longest)).astype(np.float32)
         scores = np.full(len(self.keys), -np.inf)
         seen = self.keys == own
         left = int(len(seen) - seen.sum())
@@ -61,7 +64,7 @@ class SortedProjections:
             counts += np.bincount(np.concatenate([self.order[a:b] for a, b in widened]), minlength=len(seen))
             low, high = first, last
             new = np.flatnonzero((counts >= NEEDED) & ~seen)
-            scores[new] = (self.vectors[new] * query).sum(axis=1)
+            scores[new] = self.rough[new] @ rough_query
             seen[new] = True
             left -= len(new)
             found = np.flatnonzero(scores > -np.inf)
@@ -74,8 +77,13 @@ class SortedProjections:
                 break
             width *= WIDEN
         found = np.flatnonzero(scores > -np.inf)
-        best = found[np.lexsort((self.keys[found], -scores[found]))[:k]]
-        return self.keys[best], scores[best]
+        if len(found) > k:
+            # First scores are off by less than this, so nothing that may be among the best is left out.
+            worst = np.partition(scores[found], len(found) - k)[len(found) - k]
+            found = found[scores[found] >= worst - 1e-5 * (length + self.longest)]
+        exact = (self.vectors[found] * query).sum(axis=1)
+        best = np.lexsort((self.keys[found], -exact))[:k]
+        return self.keys[found[best]], exact[best]
 
 
 def _usable(vector: Column) -> Column:
@@ -118,13 +126,12 @@ def nearest_neighbours(
     )
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(asked) and len(held):
-            index = SortedProjections(held["key"].to_numpy(), np.stack(held["vector"].to_list()))
-            for own, query in zip(asked["key"], asked["vector"]):
-                keys, scores = index.nearest(query, own, k)
-                found.append(pd.DataFrame({"query_id": own, "key": keys, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "key": [], "score": []})
+        if not len(asked) or not len(held):
+            return pd.DataFrame({"query_id": [], "key": [], "score": []})
+        index = SortedProjections(held["key"].to_numpy(), np.stack(held["vector"].to_list()))
+        found = [index.nearest(query, own, k) for own, query in zip(asked["key"], asked["vector"])]
+        keys, scores = (np.concatenate(part) for part in zip(*found))
+        return pd.DataFrame({"query_id": np.repeat(asked["key"].to_numpy(), [len(own) for own, _ in found]), "key": keys, "score": scores})
 
     by = ["block", "part", "size"]
     near = queries.groupBy(*by).cogroup(data.groupBy(*by)).applyInPandas(search, "query_id long, key long, score double")
