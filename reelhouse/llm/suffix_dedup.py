@@ -7,33 +7,38 @@ document of smaller key, or before it in the same document.
     the same string at the same offset.  Only strings marked more than once go on.
 2.  A mark's surroundings hold every window that could have chosen it.  If they are the
     same as at an earlier place, all of those windows are repeats.
-3.  Where one mark has different surroundings, the earliest place of each is kept.  A
-    suffix array over them brings equal windows together, and all but the first are
-    repeats.  Marks with very many different surroundings, as in a line that is common
-    to unlike texts, are compared window by window instead, spread over all tasks.
+3.  Where one mark has different surroundings, the earliest place of each is kept and cut
+    down to what another place has in common with it.  A suffix array over what is then
+    still different, with the marked string as one symbol, brings equal windows together,
+    and all but the first are repeats.  Marks with very many different surroundings, as in
+    a line that is common to unlike texts, are compared window by window instead, spread
+    over all tasks.
 
 Tasks hold one batch of texts, or the surroundings of a batch of marks.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.suffix_array import common_prefixes, suffix_array
+from reelhouse.llm.texts import portions
+from reelhouse.session import stored
 
 LENGTH = 100
 GRAM = 32
 REACH = LENGTH - GRAM  # a window that marks a string starts at most so far before it
 MANY = 500  # different surroundings of one mark that a suffix array takes
-SORTED_AT_ONCE = 100_000  # bytes
-PLACE = "key long, version int, at int"
+SORTED_AT_ONCE = 100_000  # symbols
+STRETCH = "key long, version int, start int, end int"
 
 
 def marked_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -58,85 +63,141 @@ def marked_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return place, marks[place]
 
 
-def _around(text: bytes, at: int) -> bytes:
-    return text[max(at - REACH, 0) : at + LENGTH]
-
-
-def _marks(texts: pd.Series) -> pd.Series:
-    rows = []
-    for text in texts:
-        data = text.encode()
-        places, marks = marked_places(data)
-        around = [xxhash.xxh64_intdigest(_around(data, at)) - 2**63 for at in places.tolist()]
-        rows.append(list(zip(marks.view(np.int64).tolist(), around, places.tolist())))
-    return pd.Series(rows, dtype=object)
-
-
-def _surroundings(texts: pd.Series, places: pd.Series) -> pd.Series:
-    encoded = (text.encode() for text in texts)
-    return pd.Series([[_around(text, found["at"]) for found in own] for text, own in zip(encoded, places)], dtype=object)
-
-
-def repeated_windows(strings: list[bytes], starts: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """Starts of the windows in ``strings`` that are equal to one with a smaller start."""
-    # A different separator after each string, smaller than any byte, keeps matches within strings.
-    symbols, owner, base = [], [], []
-    for number, string in enumerate(strings):
-        base.append(len(symbols))
-        owner += [number] * (len(string) + 1)
-        symbols += [len(strings) + byte for byte in string] + [number]
-    order = suffix_array(symbols)
-    shared = common_prefixes(symbols, order)
-    equal: list[tuple[int, int, int]] = []
-    for i, length in [*zip(order, shared), (0, 0)]:
-        if length < LENGTH:
-            first = min(equal, default=None)
-            yield from (start for start in equal if start != first)
-            equal = []
-        key, version, at = starts[owner[i]]
-        equal.append((key, version, at + i - base[owner[i]]))
-
-
-def _alike(strings: list[bytes], offsets: list[int]) -> list[int]:
-    """Which strings may share a window with another: a part that a ninth of their windows have in common is equal."""
-    step = 8
-    parts = [
-        {(i, string[max(offset - i, 0) : offset - i + LENGTH - step]) for i in range(0, REACH + 1, step) if offset - i >= -step}
-        for string, offset in zip(strings, offsets)
-    ]
-    times = Counter(part for own in parts for part in own)
-    return [number for number, own in enumerate(parts) if any(times[part] > 1 for part in own)]
+def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The marks of texts; where rows say whose text it is, also their places and a hash of what surrounds them."""
+    for batch in batches:
+        for part in portions(batch["text"].tolist()):
+            rows = batch.iloc[part]
+            texts = [text.encode() for text in rows["text"]]
+            found = [marked_places(text) for text in texts]
+            columns = {"mark": np.concatenate([marks for _, marks in found]).view(np.int64)}
+            if "key" in batch:
+                times = [len(places) for places, _ in found]
+                columns["around"] = np.array(
+                    [
+                        xxhash.xxh64_intdigest(text[max(at - REACH, 0) : at + LENGTH])
+                        for text, (places, _) in zip(texts, found)
+                        for at in places.tolist()
+                    ],
+                    np.uint64,
+                ).view(np.int64)
+                columns |= {name: np.repeat(rows[name].to_numpy(), times) for name in ("key", "version")}
+                columns["at"] = np.concatenate([places for places, _ in found])
+            yield pd.DataFrame(columns)
+
+
+def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What stands on either side of the marked strings that each text's ``places`` list."""
+    for batch in batches:
+        for part in portions(batch["text"].tolist()):
+            rows = []
+            for key, version, text, places in batch.iloc[part].itertuples(index=False):
+                data = text.encode()
+                for place in places:
+                    at = place["at"]
+                    left, right = data[max(at - REACH, 0) : at], data[at + GRAM : at + LENGTH]
+                    rows.append((place["mark"], place["kinds"], key, version, at, left, right))
+            yield pd.DataFrame(rows, columns=["mark", "kinds", "key", "version", "at", "left", "right"])
+
+
+def _longest_shared(strings: list[bytes]) -> list[int]:
+    """For each string, the length of the longest prefix that it has in common with another."""
+    longest = [0] * len(strings)
+    for i, j in pairwise(sorted(range(len(strings)), key=strings.__getitem__)):
+        common = len(commonprefix((strings[i], strings[j])))
+        longest[i], longest[j] = max(longest[i], common), common
+    return longest
+
+
+class _Windows:
+    """Strings around marks, gathered until they are worth sorting."""
+
+    def __init__(self) -> None:
+        self.strings: list[tuple[int, bytes, bytes]] = []  # number of the mark, left and right of it
+        self.places: list[tuple[int, int, int]] = []  # key, version and start
+        self.n_marks = self.n_symbols = 0
+
+    def add(self, group: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
+        """Take the different surroundings of one mark; stretches that are equal once cut to what is shared come back."""
+        lefts = _longest_shared([row.left[::-1] for row in group])
+        rights = _longest_shared([row.right for row in group])
+        alike: dict[tuple[bytes, bytes], list[tuple[int, int, int]]] = {}
+        for row, left, right in zip(group, lefts, rights):
+            if left + right >= REACH:  # else no whole window is shared
+                cut = row.left[len(row.left) - left :], row.right[:right]
+                alike.setdefault(cut, []).append((row.key, row.version, row.at - left))
+        for (left, right), places in alike.items():
+            first = min(places)
+            yield from ((*place, place[2] + len(left) + GRAM + len(right)) for place in places if place != first)
+            if len(alike) > 1:
+                self.strings.append((self.n_marks, left, right))
+                self.places.append(first)
+                self.n_symbols += len(left) + len(right) + 2
+        self.n_marks += 1
+
+    def repeated(self) -> Iterator[tuple[int, int, int, int]]:
+        """Windows that are equal to one at an earlier place."""
+        # Separators come first in the alphabet, then bytes, then marked strings.  Every separator and
+        # every mark has its own symbol, so what is shared lies within strings of one mark.
+        bytes_from = len(self.strings)
+        marks_from = bytes_from + 256
+        symbols, owner, base = [], [], []
+        for number, (mark, left, right) in enumerate(self.strings):
+            base.append(len(symbols))
+            symbols += [bytes_from + byte for byte in left]
+            symbols.append(marks_from + mark)
+            symbols += [bytes_from + byte for byte in right]
+            symbols.append(number)
+            owner += [number] * (len(symbols) - base[-1])
+        order = suffix_array(symbols)
+        equal: list[tuple[int, int, int]] = []
+        for i, length in [*zip(order, common_prefixes(symbols, order)), (0, 0)]:
+            if length <= REACH:  # a window is a marked string and REACH more bytes
+                first = min(equal, default=None)
+                yield from ((*place, place[2] + LENGTH) for place in equal if place != first)
+                equal = []
+            if owner:
+                key, version, start = self.places[owner[i]]
+                equal.append((key, version, start + i - base[owner[i]]))
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated windows among the surroundings of each mark, whose rows lie together."""
-    strings: list[bytes] = []
-    starts: list[tuple[int, int, int]] = []
-    group: list[tuple] = []
-
-    def found() -> pd.DataFrame:
-        rows = pd.DataFrame(list(repeated_windows(strings, starts)), columns=["key", "version", "at"])
-        strings.clear()
-        starts.clear()
-        return rows
-
-    def close_group() -> None:
-        offsets = [min(row.at, REACH) for row in group]
-        for number in _alike([row.string for row in group], offsets):
-            row = group[number]
-            strings.append(row.string)
-            starts.append((row.key, row.version, row.at - offsets[number]))
-        group.clear()
-
+    """Repeated stretches among the surroundings of each mark, whose rows lie together."""
+    windows, group, found = _Windows(), [], []
     for batch in batches:
         for row in batch.itertuples(index=False):
             if group and group[0].mark != row.mark:
-                close_group()
-                if sum(map(len, strings)) > SORTED_AT_ONCE:
-                    yield found()
+                found += windows.add(group)
+                group = []
+                if windows.n_symbols > SORTED_AT_ONCE:
+                    found += windows.repeated()
+                    windows = _Windows()
             group.append(row)
-    close_group()
-    yield found()
+        yield pd.DataFrame(found, columns=["key", "version", "start", "end"])
+        found = []
+    if group:
+        found += windows.add(group)
+    found += windows.repeated()
+    yield pd.DataFrame(found, columns=["key", "version", "start", "end"])
+
+
+def _compare_each_window(strings: DataFrame) -> DataFrame:
+    """The same for marks with too many surroundings for one task: every window is a row."""
+    windows = stored(
+        strings.withColumn("before", F.explode(F.expr("sequence(0, length(left))")))
+        .where(F.length("right") >= REACH - F.col("before"))
+        .select(
+            "mark",
+            "before",
+            F.expr(f"concat(substring(left, length(left) - before + 1, before), substring(right, 1, {REACH} - before))").alias("rest"),
+            F.struct("key", "version", (F.col("at") - F.col("before")).alias("start")).alias("place"),
+        ),
+        "byte-windows",
+    )
+    window = ["mark", "before", "rest"]
+    earliest = windows.groupBy(window).agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    later = windows.join(earliest, window).where("place > first").select("place.*")
+    return later.withColumn("end", F.col("start") + LENGTH)
 
 
 def repeated_stretches(documents: DataFrame) -> DataFrame:
@@ -144,48 +205,35 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
 
     ``documents`` has ``key``, ``version`` and ``text``, none of them null.
     """
-    place = F.struct("key", "version", "at").alias("place")
-    find_marks = F.pandas_udf(_marks, "array<struct<mark: long, around: long, at: int>>")
-    take_surroundings = F.pandas_udf(_surroundings, "array<binary>")
-    marks = documents.select("key", "version", F.explode(find_marks("text")).alias("m")).select("key", "version", "m.*")
-    shared = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("mark").checkpoint()
-    hits = marks.join(shared, "mark", "left_semi").select("mark", "around", place).checkpoint()
+    shared = documents.select("text").mapInPandas(_marks, "mark long").groupBy("mark").count().where("count > 1")
+    marks = documents.select("key", "version", "text").mapInPandas(
+        _marks, "mark long, around long, key long, version int, at int"
+    )
     # Stored before they are joined again: then adaptive execution can split a frequent mark.
-    first = hits.groupBy("mark", "around").agg(F.min("place").alias("first")).checkpoint()
-    start = F.greatest(F.col("place.at") - REACH, F.lit(0))
-    same = hits.join(first, ["mark", "around"]).where("place > first").select(
-        "place.key", "place.version", start.alias("start"), (F.col("place.at") + LENGTH).alias("end")
+    hits = stored(marks.join(shared, "mark", "left_semi"), "byte-marks")
+    place = F.struct("key", "version", "at")
+    first = stored(hits.groupBy("mark", "around").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")), "byte-firsts")
+    same = hits.join(first.where("times > 1").select("mark", "around", "first"), ["mark", "around"]).where(place > F.col("first")).select(
+        "key", "version", F.greatest(F.col("at") - REACH, F.lit(0)).alias("start"), (F.col("at") + LENGTH).alias("end")
     )
 
-    several = first.groupBy("mark").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").checkpoint()
+    several = first.groupBy("mark").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     unlike = (
         first.join(several, "mark")
         .groupBy("first.key", "first.version")
         .agg(F.collect_list(F.struct("first.at", "mark", "kinds")).alias("places"))
     )
-    strings = (
+    strings = stored(
         documents.join(unlike, ["key", "version"])
-        .select("key", "version", F.explode(F.arrays_zip("places", take_surroundings("text", "places").alias("string"))).alias("s"))
-        .select("key", "version", "s.places.*", "s.string")
+        .select("key", "version", "text", "places")
+        .mapInPandas(_surroundings, "mark long, kinds long, key long, version int, at int, left binary, right binary"),
+        "byte-surroundings",
     )
     few = strings.where(F.col("kinds") <= MANY).drop("kinds").repartition("mark").sortWithinPartitions("mark")
-    windows = (
-        strings.where(F.col("kinds") > MANY)
-        .withColumn("offset", F.explode(F.expr(f"sequence(0, greatest(length(string) - {LENGTH}, 0))")))
-        .select(
-            F.expr(f"substring(string, offset + 1, {LENGTH})").alias("window"),
-            F.struct("key", "version", (F.greatest(F.col("at") - REACH, F.lit(0)) + F.col("offset")).alias("at")).alias("place"),
-        )
-        .where(F.length("window") == LENGTH)
-        .select(F.sha2("window", 256).alias("window"), "place")
-        .checkpoint()
-    )
-    earliest = windows.groupBy("window").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    later = windows.join(earliest.select("window", "first").checkpoint(), "window").where("place > first").select("place.*")
-    single = few.mapInPandas(_compare, PLACE).unionByName(later).select(
-        "key", "version", F.col("at").alias("start"), (F.col("at") + LENGTH).alias("end")
+    found = same.unionByName(few.mapInPandas(_compare, STRETCH)).unionByName(
+        _compare_each_window(strings.where(F.col("kinds") > MANY))
     )
-    return same.unionByName(single).groupBy("key", "version").agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
+    return found.groupBy("key", "version").agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
 
 
 def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
