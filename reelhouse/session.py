@@ -54,13 +54,23 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/reelhouse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows written as a table in the shared folder and read again.
 
     Like ``checkpoint()``, this cuts lineage and survives lost executors.  It also frees
     later plans from what Spark has inferred about the rows, which grows with every round
-    of a loop until planning takes longer than the work.
+    of a loop until planning takes longer than the work.  The executors' shuffle files of
+    this step are deleted as soon as the table is complete, since nothing reads them again.
     """
-    folder = new_run_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = new_run_dir(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(folder)
