@@ -20,13 +20,21 @@ def conflicting_records(raw: DataFrame, columns=RAW_COLUMNS, id_col: str = "id")
     """Film ids carried by rows whose cells differ, with the columns that disagree.
 
     The id is the id cell read as a lenient int; rows without one are ignored.
-    First the exact copies collapse (one row per id and content), then each id
-    gathers its versions: a column disagrees when its values are not all equal,
-    NULL counting as a value.
+    Ids whose rows are all alike are ruled out first by hashes of their cells, so
+    that only the other ids' cells are shuffled.  Then exact copies collapse (one row
+    per id and content) and each id gathers its versions: a column disagrees when its
+    values are not all equal, NULL counting as a value.
     """
+    rows = raw.withColumn("__id", lenient_integer(id_col, "int")).where(F.col("__id").isNotNull())
+    content = F.sha2(F.to_json(F.struct(*columns)), 256)
+    unlike = (
+        rows.select("__id", content.alias("__content"))
+        .groupBy("__id")
+        .agg(F.min("__content").alias("__least"), F.max("__content").alias("__most"))
+        .where("__least < __most")
+    )
     versions = (
-        raw.withColumn("__id", lenient_integer(id_col, "int"))
-        .where(F.col("__id").isNotNull())
+        rows.join(unlike.select("__id"), "__id", "left_semi")
         .groupBy("__id", *columns)
         .agg(F.count(F.lit(1)).alias("__copies"))
     )

@@ -409,12 +409,12 @@ def approx_top_keywords(typed: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are summed with map-side partial aggregation (one counter per keyword
     per task), which makes them exact and so within any approximation bound.  The
-    total is a one-row aggregate joined on a constant key.
+    total is the sum of these counts, a one-row aggregate joined on a constant key.
     """
     rows = film_rows(typed, keep=["id", "release_date", "keywords"]).select(names_of(KEYWORDS).alias("ks"))
     occurrences = rows.select(F.explode("ks").alias("keyword_name"))
     counts = occurrences.groupBy("keyword_name").agg(F.count(F.lit(1)).alias("approx_occurrences"))
-    total = occurrences.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(1))
+    total = counts.agg(F.sum("approx_occurrences").alias("total")).withColumn("_k", F.lit(1))
     return (
         counts.withColumn("_k", F.lit(1))
         .join(total, "_k")
