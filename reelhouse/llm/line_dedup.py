@@ -1,11 +1,11 @@
 """Deleting runs of lines that repeat earlier ones, with Spark's own functions only.
 
-Winnowing picks the line of least hash from every window of consecutive lines, so that
-two equal runs as long as the window always share a picked line.  Picked lines that occur
-once in the corpus are dropped, which leaves little of ordinary text.  Around the others
-the match is extended both ways: each window with the picked line in it is compared with
-the earliest equal window, and lines covered by a later one are deleted.  Overlapping
-windows add up, so a run goes as a whole, however long it is.
+A run of lines is worth deleting from a least number of characters on, whether one long
+line or many short ones hold them.  It is found by its shortest parts of that size: from
+each line the shortest downwards, and to each line the shortest upwards.  Every line of a
+repeated run lies in such a part that repeats, too, so a run goes as a whole, however long
+it is.  Parts that occur once in the corpus are dropped first, which leaves little of
+ordinary text.
 """
 
 from __future__ import annotations
@@ -14,72 +14,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _windows(lines: Column, window: int) -> Column:
-    """Every slice of ``window`` consecutive elements, from the first element on."""
-    last = F.size(lines) - window + 1
-    return F.transform(F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array()), lambda i: F.slice(lines, i, window))
+def _shortest_runs(text: Column, characters: int) -> Column:
+    """An array of (first, last, run): line numbers from 1, and a hash of the lines in between."""
+    from_each_line = F.lit(r"(?<![^\n])(?=([\s\S]{%d}[^\n]*))[^\n]*\n?" % characters)
 
+    def feeds(part: Column) -> Column:
+        return F.length(part) - F.length(F.translate(part, "\n", ""))
 
-def _picked_lines(documents: DataFrame, window: int) -> DataFrame:
-    """(key, version, hash, start, around): picked lines and the lines up to a window's reach on either side."""
-    line = F.transform(
-        F.split("text", "\n"), lambda text, i: F.struct(F.xxhash64(text).alias("hash"), (i + 1).alias("at"), F.length(text).alias("size"))
+    def run(first: Column, last: Column, part: Column) -> Column:
+        # Two seeds make 128 bits, so that different lines don't meet in a large corpus.
+        both = F.struct(F.xxhash64(part).alias("a"), F.xxhash64(F.lit(1), part).alias("b"))
+        return F.struct(first.alias("first"), last.alias("last"), both.alias("run"))
+
+    down = F.transform(
+        F.regexp_extract_all(text, from_each_line, F.lit(1)), lambda part, i: run(i + 1, i + 1 + feeds(part), part)
+    )
+    # Upwards is downwards in the reversed text.
+    ends = F.transform(
+        F.regexp_extract_all(F.reverse(text), from_each_line, F.lit(1)),
+        lambda part, i: F.struct((feeds(text) + 1 - i).alias("last"), part.alias("part")),
     )
-    lines = documents.select("key", "version", line.alias("lines"))
-    picked = lines.select("key", "version", "lines", F.explode(F.array_distinct(F.transform(_windows(F.col("lines"), window), F.array_min))).alias("pick"))
-    start = F.greatest(F.col("pick.at") - window + 1, F.lit(1))
-    around = F.slice("lines", start, F.col("pick.at") + window - start)
-    return picked.select("key", "version", F.col("pick.hash").alias("hash"), start.alias("start"), around.alias("around"))
+    # Without its last line, a run that is shortest downwards, too, is under the least size.
+    other = F.filter(ends, lambda e: F.length(e["part"]) - F.length(F.substring_index(e["part"], "\n", 1)) > characters)
+    up = F.transform(other, lambda e: run(e["last"] - feeds(e["part"]), e["last"], F.reverse(e["part"])))
+    return F.concat(down, up)
 
 
-def repeated_runs(documents: DataFrame, window: int = 2, characters: int = 50) -> DataFrame:
+def repeated_runs(documents: DataFrame, characters: int = 50) -> DataFrame:
     """(key, version, runs): for each document with repeats, the (first, last) lines of runs to delete, from 1.
 
     ``documents`` has ``key``, ``version`` and ``text``.  Earlier means a smaller key, then a smaller
     version, then a smaller line number.
     """
-    picked = _picked_lines(documents.where("key IS NOT NULL AND text IS NOT NULL"), window)
-    shared = picked.groupBy("hash").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("hash").checkpoint()
-    around = F.posexplode(_windows(F.col("around"), window)).alias("on", "lines")
-    place = F.struct("key", "version", (F.col("start") + F.col("on")).alias("line"))
-    found = (
-        picked.join(shared, "hash", "left_semi")
-        .select("key", "version", "start", around)
-        .where(F.aggregate("lines", F.lit(0), lambda total, line: total + line["size"]) >= characters)
-        .select(F.col("lines.hash").alias("run"), place.alias("place"))
-        .distinct()
-        .checkpoint()
-    )
+    known = documents.where("key IS NOT NULL AND text IS NOT NULL")
+    parts = known.select("key", "version", F.inline(_shortest_runs(F.col("text"), characters)))
+    shared = parts.groupBy("run").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("run").checkpoint()
+    place = F.struct("key", "version", "first").alias("place")
+    found = parts.join(shared, "run", "left_semi").select("run", place, "last").checkpoint()
     # Stored before the join: then it reads plain shuffles, which adaptive execution can split at a frequent run.
-    earliest = found.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    later = found.join(earliest.select("run", "first").checkpoint(), "run").where("place > first")
-    starts = later.groupBy("place.key", "place.version").agg(F.sort_array(F.collect_set("place.line")).alias("starts"))
-
-    def start(i: Column) -> Column:
-        return F.element_at("starts", i)
-
-    numbers = F.sequence(F.lit(1), F.size("starts"))
-    firsts = F.filter(numbers, lambda i: F.when(i == 1, True).otherwise(start(i) > start(F.greatest(i - 1, F.lit(1))) + window))
-    lasts = F.filter(numbers, lambda i: F.when(i == F.size("starts"), True).otherwise(start(F.least(i + 1, F.size("starts"))) > start(i) + window))
-    runs = F.zip_with(firsts, lasts, lambda a, b: F.struct(start(a).alias("first"), (start(b) + window - 1).alias("last")))
-    return starts.select("key", "version", runs.alias("runs"))
+    earliest = found.groupBy("run").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest < latest")
+    later = found.join(earliest.select("run", "earliest").checkpoint(), "run").where("place > earliest")
+    lines = F.struct(F.col("place.first").alias("first"), "last")
+    repeats = later.groupBy("place.key", "place.version").agg(F.sort_array(F.collect_set(lines)).alias("parts"))
+    n = F.size("parts")
+
+    def apart(i: Column) -> Column:
+        """Whether a line lies between parts i and i + 1; in this order, neither first nor last lines ever go back."""
+        return F.element_at("parts", i + 1)["first"] > F.element_at("parts", i)["last"] + 1
+
+    numbers = F.sequence(F.lit(1), n)
+    firsts = F.filter(numbers, lambda i: F.when(i == 1, True).otherwise(apart(F.greatest(i - 1, F.lit(1)))))
+    lasts = F.filter(numbers, lambda i: F.when(i == n, True).otherwise(apart(F.least(i, n - 1))))
+    runs = F.zip_with(
+        firsts, lasts,
+        lambda a, b: F.struct(F.element_at("parts", a)["first"].alias("first"), F.element_at("parts", b)["last"].alias("last")),
+    )
+    return repeats.select("key", "version", runs.alias("runs"))
 
 
-def delete_repeated_lines(
-    documents: DataFrame, key: str = "doc_id", text: str = "text", window: int = 2, characters: int = 50
-) -> DataFrame:
+def delete_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", characters: int = 50) -> DataFrame:
     """The rows with repeated runs of lines deleted from ``text``, and ``lines_removed`` added.
 
-    A run is at least ``window`` lines long, and each ``window`` of its lines has at least
-    ``characters`` in all; shorter repeats are ordinary.  Lines are compared as they are,
-    split at line feeds.  A text made up of repeats becomes empty.  Null texts, and rows with
+    A run is one line or more with at least ``characters`` in all, line feeds between them
+    included; shorter repeats are ordinary.  Lines are compared as they are, split at line
+    feeds.  A text made up of repeats becomes empty.  Null texts, and rows with
     a null key, stay as they are and make nothing a repeat.  Rows that agree in key and text
     are one document and fare alike; those that agree in the key only are different ones.
     """
     rows = documents.select(
         F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text")
     )
-    runs = repeated_runs(rows.select("key", "version", "text"), window, characters)
+    runs = repeated_runs(rows.select("key", "version", "text"), characters)
     lines = F.when(F.col("runs").isNotNull(), F.split("text", "\n")).alias("lines")
     joined = rows.join(runs.hint("shuffle_hash"), ["key", "version"], "left").select("row", "text", "runs", lines)
     n = F.size("runs")

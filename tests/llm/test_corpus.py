@@ -49,22 +49,29 @@ def test_repeated_bytes_match_brute_force(spark, monkeypatch, many):
 
 def test_repeated_lines_match_brute_force(spark):
     random.seed(3)
-    lines = ["a" * 30, "b" * 30, "c" * 30, "short", ""]
-    rows = [(i, "\n".join(random.choice(lines) for _ in range(random.randint(0, 12)))) for i in range(40)] + [(90, None), (None, "a\nb")]
-    seen, want = set(), {None: ("a\nb", 0), 90: (None, 0)}
+    lines = ["a" * 30, "b" * 30, "é" * 60, "c" * 49, "d" * 50, "short", "x", "y", ""]
+    rows = [(i, "\n".join(random.choice(lines[random.choice((0, 5)) :]) for _ in range(random.randint(0, 25)))) for i in range(60)]
+    rows += [(90, None), (None, "é" * 60)]
+    seen, want = set(), {None: ("é" * 60, 0), 90: (None, 0)}
     for key, text in rows[:-2]:
         own, gone = text.split("\n"), set()
-        for i in range(len(own) - 1):
-            if len(own[i] + own[i + 1]) >= 50:
-                if (own[i], own[i + 1]) in seen:
-                    gone |= {i, i + 1}
-                seen.add((own[i], own[i + 1]))
+        for i in range(len(own)):
+            runs = {j: "\n".join(own[i:j]) for j in range(i + 1, len(own) + 1)}
+            gone |= {k for j, run in runs.items() if len(run) >= 50 and run in seen for k in range(i, j)}
+            seen |= set(runs.values())
         want[key] = "\n".join(line for i, line in enumerate(own) if i not in gone), len(gone)
     left = line_dedup.delete_repeated_lines(_documents(spark, rows))
     assert {r.doc_id: (r.text, r.lines_removed) for r in left.collect()} == want
     assert left.columns == ["doc_id", "text", "key", "row", "lines_removed"]
 
 
+def test_single_long_lines_and_runs_of_short_lines_are_repeats(spark):
+    passage, verse = "one long line " * 20, "\n".join(f"line {i}" for i in range(12))
+    rows = [(1, f"a\n{passage}\nb"), (2, f"c\n{passage}\nd"), (3, passage), (4, f"e\n{verse}\nf"), (5, f"g\n{verse}\nh")]
+    left = {r.doc_id: r.text for r in line_dedup.delete_repeated_lines(_documents(spark, rows)).collect()}
+    assert left == {1: rows[0][1], 2: "c\nd", 3: "", 4: rows[3][1], 5: "g\nh"}
+
+
 @pytest.mark.parametrize("distance", [0, 2, 3])
 def test_fingerprint_links_match_all_pairs(spark, distance):
     random.seed(4)
