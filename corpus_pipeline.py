@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes the documents that the one before it kept and returns documents with
-the same columns; the last returns the packed pieces.  ``run`` stores every stage's
+the same columns; the last returns their token ids and places in training sequences.  ``run`` stores every stage's
 result in the session's shared folder and reads it again for the next.
 """
 
@@ -45,7 +45,7 @@ def redact_secrets(spark: SparkSession, documents: DataFrame, tables_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into training sequences."""
+    """Tokenise the documents and pack the token ids into training sequences."""
     return queries.packed(documents)
 
 

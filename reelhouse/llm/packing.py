@@ -2,7 +2,7 @@
 
 Best-fit decreasing: the longest piece goes first, each into the open sequence that it
 fills most tightly.  A segment tree over remaining capacities finds that sequence in
-logarithmic time.  Spark gathers pieces, a few bytes each, into even partitions that
+logarithmic time.  Spark gathers pieces with their token ids into even partitions that
 are packed on their own; each leaves about one sequence that isn't full.
 """
 
@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -113,19 +114,41 @@ def best_fit(sizes: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.nd
     return sequence, offset
 
 
-def pack(pieces: DataFrame, size: str = "length", length: int = LENGTH) -> DataFrame:
+def pack(pieces: DataFrame, size: str = "length", length: int = LENGTH, held_bytes: int = 128 << 20) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to rows by the number of tokens in column ``size``.
 
     Every size must be from 1 to ``length``.  Sequences are filled without gaps from offset
-    0.  Leave token ids out of the rows, or they are shuffled and held in memory, too.
+    0.  Rows may carry their token ids: a task holds ``held_bytes`` of rows at a time, packs
+    them and goes on with the next, so that its memory doesn't grow with its partition.
     """
     added = [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = list(batches)
-        if held:
-            rows = pd.concat(held, ignore_index=True)
-            sequence, offset = best_fit(rows[size].to_numpy(), length)
-            yield rows.assign(sequence_id=sequence + (TaskContext.get().partitionId() << 40), offset=offset)
-
-    return pieces.hint("rebalance").mapInPandas(place, T.StructType([*pieces.schema, *added]))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        started = TaskContext.get().partitionId() << 40
+        for held in _groups(batches, held_bytes):
+            sizes = np.concatenate([batch.column(size).to_numpy(zero_copy_only=False) for batch in held])
+            sequence, offset = best_fit(sizes, length)
+            at = 0
+            for batch in held:
+                here = slice(at, at + batch.num_rows)
+                columns = [*batch.columns, pa.array(sequence[here] + started), pa.array(offset[here])]
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "sequence_id", "offset"])
+                at = here.stop
+            started += int(sequence.max()) + 1
+
+    return pieces.hint("rebalance").mapInArrow(place, T.StructType([*pieces.schema, *added]))
+
+
+def _groups(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches with rows, gathered until they reach ``most`` bytes."""
+    held: list[pa.RecordBatch] = []
+    total = 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            total += batch.nbytes
+        if total >= most:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held

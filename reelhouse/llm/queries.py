@@ -111,18 +111,16 @@ def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> Da
 
 
 def packed(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of all documents' token ids and their places in sequences of 2048 tokens."""
+    """All documents' token ids in pieces, and the pieces' places in sequences of 2048 tokens."""
     ranks = _rank_file("byte_bpe_50k.tiktoken", tokenizer_dir)
     pieces = documents.select("doc_id", F.explode(packing.token_pieces(F.col("text"), ranks)).alias("p"))
-    narrow = pieces.select(
-        "doc_id", "p.piece", "p.start", F.col("p.length").cast("long").alias("length"), F.crc32("p.ids").alias("ids_crc32")
-    )
-    return packing.pack(narrow)
+    return packing.pack(pieces.select("doc_id", "p.piece", "p.start", F.col("p.length").cast("long").alias("length"), "p.ids"))
 
 
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training sequences from all documents."""
-    return packed(read_table(spark, tables_dir, "documents"))
+    """Training sequences from all documents, with a checksum of each piece's token ids."""
+    pieces = packed(read_table(spark, tables_dir, "documents"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,6 +128,39 @@ def test_best_fit_takes_the_tightest_open_sequence():
         assert all(a + n == b for (a, n), (b, _) in zip(own, own[1:])) and own[0][0] == 0 and sum(own[-1]) <= 100
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the public vocabulary files")
+def test_packed_sequences_hold_every_text(spark):
+    texts = [f"text {i} " * (i * 37 % 900) for i in range(40)] + ["twice", "twice", None]
+    rows = queries.packed(_documents(spark, [(i if i % 5 else None, text) for i, text in enumerate(texts)])).collect()
+    sequences: dict[int, dict[int, list[int]]] = {}
+    for r in rows:
+        sequences.setdefault(r.sequence_id, {})[r.offset] = np.frombuffer(r.ids, "<u4").tolist()
+    for parts in sequences.values():
+        ends = [offset + len(ids) for offset, ids in sorted(parts.items())]
+        assert sorted(parts) == [0, *ends[:-1]] and ends[-1] <= packing.LENGTH
+    encode = packing.tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_ordinary
+    want = [[*encode(text or ""), packing.END] for text in texts]
+    assert sum(len(ids) for parts in sequences.values() for ids in parts.values()) == sum(map(len, want))
+    pieces = {(r.doc_id, r.start): np.frombuffer(r.ids, "<u4").tolist() for r in rows if r.doc_id is not None}
+    for i, ids in enumerate(want):
+        if i % 5:
+            assert sum((part for (key, _), part in sorted(pieces.items()) if key == i), []) == ids
+
+
+def test_packing_in_groups_gives_each_its_own_sequences(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        rows = packing.pack(spark.range(1000).selectExpr("id", "id % 90 + 1 AS length"), length=100, held_bytes=1).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    used: dict[int, list[tuple[int, int]]] = {}
+    for r in rows:
+        used.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    assert len(rows) == 1000
+    for parts in map(sorted, used.values()):
+        assert parts[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(parts, parts[1:])) and sum(parts[-1]) <= 100
+
+
 def test_site_rules_and_mined_rules(spark):
     cases = {
         "https://a.example.net/en/1": ("a.example.net", "/en/1", "example.net/en/"), "HTTP://B.NET/x?y=/": ("b.net", "/x", "net/"),
