@@ -33,10 +33,17 @@ def drop_repeated_lines(spark: SparkSession, documents: DataFrame, tables_dir: s
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near duplicates."""
-    found = simhash.near_duplicates(documents)
-    copies = found.where(F.col("component") != F.col("doc_id")).select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """Keep one row of each group of near duplicates: that of smallest id, a null one being the last choice."""
+    # Ids may be missing, repeat, or name different texts, so a row goes by all that it holds.
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*documents.columns).alias("hash"))
+    rows = documents.withColumn("row", row)
+    times = simhash.near_duplicates(rows, key="row").groupBy("row", "component").agg(F.count(F.lit(1)).alias("times"))
+    first = F.col("row") == F.col("component")
+    others = times.where(~first | (F.col("times") > 1)).select("row", first.alias("first")).checkpoint()
+    single = rows.join(others.select("row"), "row", "left_anti").select(documents.columns)
+    # First choices that stand in the table several times are all alike.
+    repeated = rows.join(others.where("first").select("row"), "row", "left_semi").select(documents.columns)
+    return single.unionByName(repeated.distinct())
 
 
 def redact_secrets(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -92,6 +92,17 @@ def test_near_duplicates_group_copies_and_empty_texts(spark):
     assert simhash.near_duplicates(_documents(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    import corpus_pipeline
+
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(300)) for name in ("one", "two", "three", "four"))
+    rows = [(1, one), (1, one), (1, one), (2, one.upper()), (2, two), (None, three), (None, three.upper()), (None, four), (7, four), (1, "other words")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, _documents(spark, rows).withColumnRenamed("row", "source"), "")
+    found = sorted(((r.doc_id or 0, r.text.lower()) for r in kept.collect()))
+    assert found == sorted([(1, one), (2, two), (0, three), (7, four), (1, "other words")])
+    assert kept.columns == ["doc_id", "text", "key", "source"]
+
+
 def test_neighbours_find_nine_tenths_and_order_ties(spark):
     random = np.random.default_rng(5)
     vectors = random.normal(size=(900, 24)) * random.uniform(0.5, 2, size=(900, 1))
