@@ -14,14 +14,19 @@ from reelhouse.llm import language, line_dedup, queries, secrets, simhash
 from reelhouse.session import new_run_dir
 from reelhouse.sources.tables import read_table
 
-LEAST_LANGUAGE_SCORE = 0.5
+LEAST_CERTAINTY = 0.5
 
 
 def identify_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters and those in no language that the labelled ones show."""
+    """Drop documents without letters and those whose words are in no language that the labelled ones show.
+
+    A document may switch languages.  Where none is labelled, every document with letters stays.
+    """
     model = language.learn_languages(documents)
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     found = documents.select(F.struct("*").alias("row"), language.language_of(F.col("text"), model).alias("found"))
-    sure = (F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
+    sure = (F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.certainty") >= LEAST_CERTAINTY)
     return found.where(sure).select("row.*")
 
 

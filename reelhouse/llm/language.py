@@ -4,7 +4,8 @@ A linear-chain conditional random field labels every word.  It looks at the word
 beginning and end, at its letter n-grams and at lexicons of each language's
 frequent words, and learns how readily a text passes from one language to another.
 Forward-backward gives each word's probabilities; a text's language is the one with
-the largest mean over its words, and that mean is the score.
+the largest mean over its words, and that mean is the score.  How sure the words' own
+labels are is the certainty, which stays high where a text switches languages.
 """
 
 from __future__ import annotations
@@ -94,7 +95,7 @@ class LanguageModel:
         return np.hstack(found)
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
-        """``lang_pred`` and ``score`` per text; a text without letters is unknown with score 0."""
+        """``lang_pred``, ``score`` and ``certainty`` per text; one without letters is unknown, with 0 for both."""
         documents = [words_of(text) for text in texts]
         lengths = np.array([len(words) for words in documents], dtype=np.int64)
         share = np.zeros((len(texts), len(self.languages)))
@@ -104,10 +105,13 @@ class LanguageModel:
             document = np.repeat(np.arange(len(texts)), lengths)
             for k in range(len(self.languages)):
                 share[:, k] = np.bincount(document, by_word[:, k], minlength=len(texts)) / np.maximum(lengths, 1)
+            certainty = np.bincount(document, by_word.max(axis=1), minlength=len(texts)) / np.maximum(lengths, 1)
             best = share.argmax(axis=1)
             names = np.where(lengths > 0, np.array(self.languages, dtype=object)[best], UNKNOWN)
-            return pd.DataFrame({"lang_pred": names, "score": np.clip(share.max(axis=1), 0, 1)})
-        return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": np.zeros(len(texts))})
+            return pd.DataFrame(
+                {"lang_pred": names, "score": np.clip(share.max(axis=1), 0, 1), "certainty": np.clip(certainty, 0, 1)}
+            )
+        return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": np.zeros(len(texts)), "certainty": np.zeros(len(texts))})
 
 
 def learn_languages(
@@ -131,12 +135,13 @@ def learn_languages(
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """A struct of ``lang_pred`` and ``score`` (0 to 1) for a text column.
+    """A struct of ``lang_pred``, ``score`` and ``certainty`` (0 to 1) for a text column.
 
-    A null text, and one without letters, is ``und`` with score 0.
+    The score is the language's share of the text; the certainty is the mean probability of
+    each word's own best label.  A null text, and one without letters, is ``und`` with 0 for both.
     """
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, certainty double")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch.tolist()

@@ -73,7 +73,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = language.learn_languages(documents.where(~F.col("held_out")))
     found = documents.select("doc_id", "held_out", language.language_of(F.col("text"), model).alias("l"))
-    return found.select("doc_id", "held_out", "l.*")
+    return found.select("doc_id", "held_out", "l.lang_pred", "l.score")
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
