@@ -4,14 +4,14 @@ Known forms (assignments to a password-like name, access key ids, long hexadecim
 runs) are found by patterns.  Other candidate strings, unbroken runs of hexadecimal
 or of token characters, are scanned with a sliding window whose Shannon entropy is
 kept up to date by counting only the character that enters and the one that leaves.
-Windows above the character class's threshold are joined to spans, unless the
-allow-list knows the string or a known form already covers it.
+Windows above the character class's threshold are joined to spans.  What known forms
+cover is taken out of a span; the rest of it stays.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
 from math import log2
 from typing import NamedTuple
@@ -101,6 +101,18 @@ def _joined(spans: list[Span]) -> list[tuple[int, int]]:
     return joined
 
 
+def _outside(start: int, end: int, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of an interval that ordered intervals, none overlapping, leave uncovered."""
+    i = max(bisect_right(known, (start,)) - 1, 0)
+    while start < end:
+        while i < len(known) and known[i][1] <= start:
+            i += 1
+        first, last = known[i] if i < len(known) else (end, end)
+        if start < first:
+            yield start, min(first, end)
+        start, i = last, i + 1
+
+
 def find_secrets(text: str | None, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[Span]:
     """Every span by start and then kind; an empty list for a null or empty text."""
     found: list[Span] = []
@@ -115,11 +127,10 @@ def find_secrets(text: str | None, allowed: tuple[re.Pattern, ...] = ALLOWED) ->
             if any(a.fullmatch(m[0]) for a in allowed):
                 continue
             for start, end in random_windows(m[0], bits):
-                span = m.start() + start, m.start() + end
-                near = bisect_left(known, (span[1],)) - 1  # the last one that starts before this one ends
-                if span not in taken and (near < 0 or known[near][1] <= span[0]):
-                    taken.add(span)
-                    found.append(Span(span[0], k, span[1]))
+                for part in _outside(m.start() + start, m.start() + end, known):
+                    if part not in taken and not any(a.fullmatch(text, *part) for a in allowed):
+                        taken.add(part)
+                        found.append(Span(part[0], k, part[1]))
     return sorted(found)
 
 
