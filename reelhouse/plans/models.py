@@ -62,8 +62,9 @@ def popularity_prediction(typed: DataFrame, reg_param: float = 0.1) -> DataFrame
     train = features.where(~F.col("held_out") & F.col("popularity").isNotNull() & ~F.isnan("popularity"))
     pipeline = Pipeline(
         stages=[
-            # Hashed names need no vocabulary, so none is gathered or cut short.
-            HashingTF(inputCol="genre_names", outputCol="genre_vec", binary=True, numFeatures=1024),
+            # Hashed names need no vocabulary, so none is gathered or cut short.  With the default
+            # number of slots, no two of the catalogue's genres share one.
+            HashingTF(inputCol="genre_names", outputCol="genre_vec", binary=True),
             VectorAssembler(
                 inputCols=["genre_vec", "log_budget", "budget_unknown", "runtime_min", "runtime_unknown", "year", "year_unknown"],
                 outputCol="features",

@@ -15,6 +15,7 @@ from reelhouse.catalogue import RAW_SCHEMA
 from reelhouse.operators.components import connected_components, star_edges
 from reelhouse.plans import catalogue_reports as cat
 from reelhouse.plans import gold, refresh
+from reelhouse.plans.models import popularity_prediction
 from reelhouse.session import new_run_dir
 
 
@@ -73,6 +74,17 @@ def test_popularity_model_beats_the_mean_on_held_out_rows(spark, sf001):
     assert err.model <= err.mean * 1.02
 
 
+def test_popularity_model_tells_family_films_from_war_films(spark, sf001):
+    typed = spark.read.parquet(os.path.join(sf001, "film_typed.parquet")).where("id IS NOT NULL").limit(300)
+    family = F.col("id") % 2 == 0
+    typed = typed.withColumn("popularity", F.when(family, 9.0).otherwise(1.0).cast(typed.schema["popularity"].dataType))
+    name = F.when(family, "Family").otherwise("War")
+    typed = typed.withColumn("genres", F.concat(F.lit('[{"id": 1, "name": "'), name, F.lit('"}]')))
+    scored = popularity_prediction(typed).groupBy("popularity").agg(F.min("predicted_popularity").alias("low"), F.max("predicted_popularity").alias("high"))
+    found = {r.popularity: r for r in scored.collect()}
+    assert found[1.0].high < 5 < found[9.0].low
+
+
 def test_approx_reports_within_bounds(spark, sf001):
     typed = spark.read.parquet(os.path.join(sf001, "film_typed.parquet"))
     exact = {r[0]: r[1] for r in gold.movies_by_company(typed).collect()}
