@@ -5,7 +5,7 @@ runs) are found by patterns.  Other candidate strings, unbroken runs of hexadeci
 or of token characters, are scanned with a sliding window whose Shannon entropy is
 kept up to date by counting only the character that enters and the one that leaves.
 Windows above the character class's threshold are joined to spans.  What known forms
-cover is taken out of a span; the rest of it stays.
+cover is taken out of a span; the rest of it stays, unless it is plain words or numbers.
 """
 
 from __future__ import annotations
@@ -48,12 +48,20 @@ CLASSES = (
     CharacterClass("random_hex", re.compile(r"(?<![A-Za-z0-9])[0-9A-Fa-f]{%d,}(?![A-Za-z0-9])" % WINDOW), 3.0),
     CharacterClass("random_token", re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW), 3.8),
 )
-#: Strings that look random but aren't secret: plain words, numbers, UUIDs, alphabets, documented examples.
+#: Strings that look random but aren't secret: UUIDs, alphabets, documented examples.  What stands around them is scanned.
 ALLOWED = (
-    re.compile(r"[A-Za-z_/-]+|[0-9+/_=-]+"),
-    re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
-    re.compile(r".*(EXAMPLE|example|0123456789|abcdefghij|ABCDEFGHIJ).*"),
+    re.compile(r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])"),
+    re.compile(r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"),
+    re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9]*(?:EXAMPLE|example|0123456789|abcdefghij|ABCDEFGHIJ)[A-Za-z0-9]*"),
 )
+#: The letters that often follow each letter in words of European languages.
+FOLLOWERS = {
+    "a": "bcdfghiklmnprstuvwyz", "b": "aeilorsuy", "c": "aehiklortuy", "d": "aeiorsuy", "e": "abcdefghilmnoprstuvwxyz",
+    "f": "aefilortu", "g": "aeghilnorstu", "h": "aeilmnortuw", "i": "abcdefglmnoprstvz", "j": "aeou", "k": "aeilnost",
+    "l": "adeilostuy", "m": "abeimopu", "n": "acdefgiknostuy", "o": "bcdfgiklmnoprstuvw", "p": "aehiloprstu", "q": "u",
+    "r": "abcdegiklmnorstuvy", "s": "acehiklmopstuw", "t": "aehiorstuyz", "u": "bcdefgilmnprst", "v": "aeioru",
+    "w": "aehior", "x": "aceipt", "y": "aeos", "z": "aeiotu",
+}
 KINDS = (*(form[0] for form in FORMS), *(c.kind for c in CLASSES))
 
 
@@ -67,7 +75,7 @@ def random_windows(run: str, bits: float, window: int = WINDOW) -> Iterator[tupl
     """Joined windows of ``run`` whose characters have an entropy of at least ``bits``."""
     counts: dict[str, int] = {}
     # Entropy = log2(window) - sum(n * log2(n)) / window, so that sum is all that has to be kept.
-    weight = [n * log2(n) if n else 0.0 for n in range(window + 1)]
+    weight = [n * log2(n) if n else 0.0 for n in range(window + 2)]
     most = (log2(window) - bits) * window + 1e-9
     total, start, end = 0.0, 0, 0
     for i, new in enumerate(run):
@@ -90,6 +98,17 @@ def random_windows(run: str, bits: float, window: int = WINDOW) -> Iterator[tupl
         yield start, end
 
 
+def is_plain(part: str) -> bool:
+    """Whether a string is made of numbers or of words: at most a third of its letters follow one that they rarely follow."""
+    if re.fullmatch(r"[0-9+/_=-]+", part):
+        return True
+    if not re.fullmatch(r"[A-Za-z+/_=-]+", part):
+        return False
+    letters = part.lower()
+    pairs = [(a, b) for a, b in zip(letters, letters[1:]) if a in FOLLOWERS and b in FOLLOWERS]
+    return 3 * sum(b not in FOLLOWERS[a] for a, b in pairs) <= len(pairs)
+
+
 def _joined(spans: list[Span]) -> list[tuple[int, int]]:
     """Where spans lie, as ordered intervals that don't overlap."""
     joined: list[tuple[int, int]] = []
@@ -124,13 +143,14 @@ def find_secrets(text: str | None, allowed: tuple[re.Pattern, ...] = ALLOWED) ->
     taken: set[tuple[int, int]] = set()
     for k, (_, pattern, bits) in enumerate(CLASSES, len(FORMS)):
         for m in pattern.finditer(text):
-            if any(a.fullmatch(m[0]) for a in allowed):
-                continue
-            for start, end in random_windows(m[0], bits):
-                for part in _outside(m.start() + start, m.start() + end, known):
-                    if part not in taken and not any(a.fullmatch(text, *part) for a in allowed):
-                        taken.add(part)
-                        found.append(Span(part[0], k, part[1]))
+            harmless = _joined([Span(h.start(), k, h.end()) for a in allowed for h in a.finditer(m[0])])
+            for first, last in _outside(0, len(m[0]), harmless):
+                for start, end in random_windows(m[0][first:last], bits):
+                    at = m.start() + first
+                    for part in _outside(at + start, at + end, known):
+                        if part not in taken and not is_plain(text[slice(*part)]):
+                            taken.add(part)
+                            found.append(Span(part[0], k, part[1]))
     return sorted(found)
 
 
