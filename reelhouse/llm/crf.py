@@ -1,9 +1,8 @@
 """A linear-chain conditional random field in numpy.
 
 A step (a word, a line) is described by feature numbers, 0 meaning "no feature".
-Sequences lie one after another in flat arrays and are worked on in stretches of
-at most ``STRETCH`` steps, so that one endless sequence costs no more memory or
-Python overhead than many short ones; moves across a stretch's edge are not scored.
+Sequences lie one after another in flat arrays.  All of them are worked on at once,
+step by step, so that Python's overhead is that of the longest one.
 """
 
 from __future__ import annotations
@@ -12,27 +11,21 @@ from typing import NamedTuple
 
 import numpy as np
 
-STRETCH = 256
-
 
 class ChainModel(NamedTuple):
     weights: np.ndarray  # (features, labels); row 0 stays zero
     moves: np.ndarray  # (labels, labels): score of going from a label to the next
 
 
-def _stretches(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First step and size of every stretch, largest first."""
+def _by_size(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First step and size of every sequence that has steps, largest first."""
     lengths = np.asarray(lengths, dtype=np.int64)
-    pieces = -(-lengths // STRETCH)
-    within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    starts = np.repeat(np.cumsum(lengths) - lengths, pieces) + within * STRETCH
-    sizes = np.minimum(np.repeat(lengths, pieces) - within * STRETCH, STRETCH)
-    order = np.argsort(-sizes, kind="stable")
-    return starts[order], sizes[order]
+    order = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    return (np.cumsum(lengths) - lengths)[order], lengths[order]
 
 
 def _longer_than(sizes: np.ndarray) -> np.ndarray:
-    """For each step number, how many stretches (sorted, largest first) reach it."""
+    """For each step number, how many sequences (sorted, largest first) reach it."""
     return np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
 
 
@@ -50,7 +43,7 @@ def forward_backward(step_scores: np.ndarray, moves: np.ndarray, lengths: np.nda
     found, used = np.empty((len(step_scores), labels)), np.zeros((labels, labels))
     if not len(step_scores):
         return found, used
-    starts, sizes = _stretches(lengths)
+    starts, sizes = _by_size(lengths)
     reach = _longer_than(sizes)
     here = np.exp(step_scores - step_scores.max(axis=1, keepdims=True), dtype=np.float64)
     go = np.exp(moves)
@@ -80,7 +73,7 @@ def viterbi(step_scores: np.ndarray, moves: np.ndarray, lengths: np.ndarray) ->
     best = np.zeros(len(step_scores), dtype=np.int64)
     if not len(step_scores):
         return best
-    starts, sizes = _stretches(lengths)
+    starts, sizes = _by_size(lengths)
     reach = _longer_than(sizes)
     came = np.zeros((len(step_scores), len(moves)), dtype=np.int8)
     total = np.array(step_scores[starts], dtype=np.float64)
