@@ -19,7 +19,7 @@ def _shortest_runs(text: Column, characters: int) -> Column:
     from_each_line = F.lit(r"(?<![^\n])(?=([\s\S]{%d}[^\n]*))[^\n]*\n?" % characters)
 
     def feeds(part: Column) -> Column:
-        return F.length(part) - F.length(F.translate(part, "\n", ""))
+        return F.length(part) - F.length(F.replace(part, F.lit("\n"), F.lit("")))
 
     def run(first: Column, last: Column, part: Column) -> Column:
         # Two seeds make 128 bits, so that different lines don't meet in a large corpus.
@@ -30,13 +30,15 @@ def _shortest_runs(text: Column, characters: int) -> Column:
         F.regexp_extract_all(text, from_each_line, F.lit(1)), lambda part, i: run(i + 1, i + 1 + feeds(part), part)
     )
     # Upwards is downwards in the reversed text.
-    ends = F.transform(
-        F.regexp_extract_all(F.reverse(text), from_each_line, F.lit(1)),
-        lambda part, i: F.struct((feeds(text) + 1 - i).alias("last"), part.alias("part")),
-    )
+    ends = F.transform(F.regexp_extract_all(F.reverse(text), from_each_line, F.lit(1)), lambda part, i: F.struct(i.alias("i"), part.alias("part")))
     # Without its last line, a run that is shortest downwards, too, is under the least size.
     other = F.filter(ends, lambda e: F.length(e["part"]) - F.length(F.substring_index(e["part"], "\n", 1)) > characters)
-    up = F.transform(other, lambda e: run(e["last"] - feeds(e["part"]), e["last"], F.reverse(e["part"])))
+
+    def upwards(lines: Column) -> Column:
+        return F.transform(other, lambda e: run(lines - e["i"] - feeds(e["part"]), lines - e["i"], F.reverse(e["part"])))
+
+    # An array of one, so that the text's lines are counted once and not for each run.
+    up = F.flatten(F.transform(F.array(feeds(text) + 1), upwards))
     return F.concat(down, up)
 
 
