@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import bpe, language, line_dedup, line_quality, neighbours, packing, secrets, simhash, suffix_dedup, url_rules
+from reelhouse.llm import bpe, html_text, language, lexical_search, line_dedup, line_quality, neighbours, packing, phrases, secrets, simhash, suffix_dedup, url_rules
 from reelhouse.sources.tables import read_table
 
 #: Sites judged by hand: host and path, and what holds for them and all below.
@@ -128,3 +128,21 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    pages = read_table(spark, tables_dir, "pages")
+    text = html_text.main_text_of(F.col("html"), html_text.learn_pages(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents whose words match each benchmark item best."""
+    documents = read_table(spark, tables_dir, "documents")
+    return lexical_search.best_documents(documents, read_table(spark, tables_dir, "benchmark"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 most fixed phrases."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
