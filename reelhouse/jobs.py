@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from reelhouse.catalogue import WIDE_REVENUE_CASTS
 from reelhouse.operators import cleaning, nested, quality, records
-from reelhouse.operators.profiling import list_cell_profile
+from reelhouse.operators.profiling import column_profile, coverage_gaps, list_cell_profile
 from reelhouse.plans import catalogue_reports as cat
 from reelhouse.plans import deliveries as dv
-from reelhouse.plans import gold, layers, models, refresh
+from reelhouse.plans import gold, history, keywords, layers, models, publishing, refresh, suggestion
 from reelhouse.session import new_run_dir
 from reelhouse.sources import deliveries as dl
 from reelhouse.sources.layers import check_file_count as _check_file_count
 from reelhouse.sources.layers import file_manifest, write_layer
 from reelhouse.sources.tables import CSV_DELIVERIES, FILM_RECORDS, FILM_TYPED, read_table, table_path
+from reelhouse.sources.versions import VersionedTables
 from reelhouse.streaming import pipelines as st
 
 
@@ -117,26 +118,32 @@ def films_after_cutoff(spark: SparkSession, tables_dir: str, now: datetime = gol
 # --- silver layers from raw records ---------------------------------------------------------
 
 
-def silver_typed_layer(spark: SparkSession, tables_dir: str, publish_to: str | None = None) -> DataFrame:
+def _gated(spark: SparkSession, tables_dir: str, name: str, build, publish_to: str | None, fail: bool) -> DataFrame:
+    """The layer that ``build`` makes of the typed rows, published if they pass the quality gate."""
+    folder = publish_to or new_run_dir(spark, f"silver_{name}")
+    typed = layers.typed_rows(_records(spark, tables_dir))
+    layers.publish_gated(spark, typed, f"{folder}/{name}", f"{folder}/rules", build, fail)
+    return build(typed)
+
+
+def silver_typed_layer(spark: SparkSession, tables_dir: str, publish_to: str | None = None, fail: bool = False) -> DataFrame:
     """Raw catalogue rows typed leniently.
 
-    With ``publish_to``, the rule table is written to ``rules`` in that folder, and the rows to
-    ``typed`` if every rule passes.  Else ``QualityGateError`` is raised and an earlier layer stays.
+    The rule table is written to ``rules`` in the folder ``publish_to`` (a fresh one by default), and the rows to
+    ``typed`` if every rule passes.  Else an earlier layer stays; the rows come back all the same, unless
+    ``fail`` asks for a ``QualityGateError``.
     """
-    typed = layers.typed_rows(_records(spark, tables_dir))
-    if publish_to:
-        layers.publish_gated(spark, typed, f"{publish_to}/typed", f"{publish_to}/rules")
-    return typed
+    return _gated(spark, tables_dir, "typed", lambda typed: typed, publish_to, fail)
 
 
-def silver_nested_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows with the four lists parsed into arrays, one row per input row."""
-    return layers.nested_rows(layers.typed_rows(_records(spark, tables_dir)))
+def silver_nested_layer(spark: SparkSession, tables_dir: str, publish_to: str | None = None, fail: bool = False) -> DataFrame:
+    """Typed rows with the four lists parsed into arrays, one row per input row; published as ``nested`` like the typed layer."""
+    return _gated(spark, tables_dir, "nested", layers.nested_rows, publish_to, fail)
 
 
-def silver_wide_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows fanned out over genres x keywords x companies x countries, with release_year."""
-    return layers.wide_layer(layers.typed_rows(_records(spark, tables_dir)))
+def silver_wide_layer(spark: SparkSession, tables_dir: str, publish_to: str | None = None, fail: bool = False) -> DataFrame:
+    """Typed rows fanned out over genres x keywords x companies x countries; published as ``wide`` like the typed layer."""
+    return _gated(spark, tables_dir, "wide", layers.wide_layer, publish_to, fail)
 
 
 def silver_clean_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,36 +160,39 @@ def silver_clean_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- quality rules ------------------------------------------------------------------------
 
 
-def _reported(rules: DataFrame, fail: bool) -> DataFrame:
-    """The rule rows; with ``fail``, a broken rule raises ``QualityGateError`` instead."""
+def _recorded(spark: SparkSession, rules: DataFrame, name: str, folder: str | None, fail: bool) -> DataFrame:
+    """The rule rows, written to ``name`` in the folder first; then a broken rule may raise ``QualityGateError``."""
+    path = f"{folder or new_run_dir(spark, 'rules')}/{name}"
+    write_layer(rules.coalesce(1), path)
+    recorded = spark.read.schema(rules.schema).parquet(path)
     if fail:
-        quality.enforce(rules)
-    return rules
+        quality.enforce(recorded)
+    return recorded
 
 
-def check_not_null(spark: SparkSession, tables_dir: str, fail: bool = False) -> DataFrame:
+def check_not_null(spark: SparkSession, tables_dir: str, record_to: str | None = None, fail: bool = False) -> DataFrame:
     """Rows of the typed table without a film id."""
-    return _reported(quality.check_not_null(_typed(spark, tables_dir), "id"), fail)
+    return _recorded(spark, quality.check_not_null(_typed(spark, tables_dir), "id"), "not_null", record_to, fail)
 
 
-def check_unique(spark: SparkSession, tables_dir: str, fail: bool = False) -> DataFrame:
+def check_unique(spark: SparkSession, tables_dir: str, record_to: str | None = None, fail: bool = False) -> DataFrame:
     """Rows of the typed table whose film id repeats."""
-    return _reported(quality.check_unique(_typed(spark, tables_dir), "id"), fail)
+    return _recorded(spark, quality.check_unique(_typed(spark, tables_dir), "id"), "unique", record_to, fail)
 
 
-def check_matches_any(spark: SparkSession, tables_dir: str, fail: bool = False) -> DataFrame:
+def check_matches_any(spark: SparkSession, tables_dir: str, record_to: str | None = None, fail: bool = False) -> DataFrame:
     """Present statuses that match none of the allowed patterns."""
-    return _reported(quality.check_matches_any(_typed(spark, tables_dir), "status"), fail)
+    return _recorded(spark, quality.check_matches_any(_typed(spark, tables_dir), "status"), "matches_any", record_to, fail)
 
 
-def check_between(spark: SparkSession, tables_dir: str, fail: bool = False) -> DataFrame:
+def check_between(spark: SparkSession, tables_dir: str, record_to: str | None = None, fail: bool = False) -> DataFrame:
     """Present vote averages that are NaN or outside [0, 10]."""
-    return _reported(quality.check_between(_typed(spark, tables_dir), "vote_average"), fail)
+    return _recorded(spark, quality.check_between(_typed(spark, tables_dir), "vote_average"), "between", record_to, fail)
 
 
-def quality_gate(spark: SparkSession, tables_dir: str, fail: bool = False) -> DataFrame:
+def quality_gate(spark: SparkSession, tables_dir: str, record_to: str | None = None, fail: bool = False) -> DataFrame:
     """The four rules on the typed table in one pass (the table a gate enforces)."""
-    return _reported(quality.rule_table(_typed(spark, tables_dir)), fail)
+    return _recorded(spark, quality.rule_table(_typed(spark, tables_dir)), "rules", record_to, fail)
 
 
 def film_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,11 +237,14 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(bronze)
 
 
-def check_file_count(spark: SparkSession, tables_dir: str, expected: int | None = None) -> DataFrame:
-    """Write the raw rows to a bronze folder as Snappy Parquet and count its data files."""
-    bronze = f"{new_run_dir(spark, 'bronze_check')}/bronze"
-    write_layer(_records(spark, tables_dir), bronze)
-    return _check_file_count(spark, bronze, expected)
+def check_file_count(spark: SparkSession, tables_dir: str, expected: int | None = None, fail: bool = False) -> DataFrame:
+    """Write the raw rows to a bronze folder as Snappy Parquet and count its data files.
+
+    With ``fail``, a count other than ``expected`` (by default, none at all) raises ``QualityGateError``.
+    """
+    run = new_run_dir(spark, "bronze_check")
+    write_layer(_records(spark, tables_dir), f"{run}/bronze")
+    return _recorded(spark, _check_file_count(spark, f"{run}/bronze", expected), "file_count", run, fail)
 
 
 def layer_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,19 +350,65 @@ def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dv.late_deliveries(_deliveries(spark, tables_dir))
 
 
-def catalogue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalogue_upsert(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The current catalogue: per film id, the record from the latest delivered file.
 
-    Records whose id cell is unreadable are written to a side table under a fresh
-    run folder; the merged catalogue is written beside it and returned.
+    Given the ``folder`` of an earlier run, only files delivered since are merged.  Records whose
+    id cell is unreadable are set aside there.
+    """
+    tables = VersionedTables(spark, folder or new_run_dir(spark, "catalogue_upsert"))
+    dv.merge_catalogue(tables, _deliveries(spark, tables_dir))
+    return tables.read("current").select(*dv.CURRENT_COLUMNS)
+
+
+def film_history(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Every version of every film over all deliveries, with the period in which it was current.
+
+    Given the ``folder`` of an earlier run, only files delivered since are merged.
+    """
+    tables = VersionedTables(spark, folder or new_run_dir(spark, "film_history"))
+    history.build_history(tables, _deliveries(spark, tables_dir))
+    return tables.read("history")
+
+
+def current_clean_catalogue(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The typed current catalogue, published behind the quality gate, without films that break a rule.
+
+    Given the ``folder`` of an earlier run, only files delivered since are merged, and a stopped run is completed.
     """
-    run = new_run_dir(spark, "catalogue_upsert")
-    keyed = dv.keyed_records(_deliveries(spark, tables_dir))
-    write_layer(keyed, f"{run}/records")
-    staged = spark.read.parquet(f"{run}/records")
-    write_layer(dv.unkeyed_records(staged), f"{run}/set_aside")
-    write_layer(dv.merge_current(None, staged), f"{run}/current")
-    return spark.read.parquet(f"{run}/current").select(*dv.CURRENT_COLUMNS)
+    folder = folder or new_run_dir(spark, "clean_catalogue")
+    merged, clean = VersionedTables(spark, f"{folder}/merged"), VersionedTables(spark, f"{folder}/clean")
+    dv.merge_catalogue(merged, _deliveries(spark, tables_dir))
+    publishing.publish_clean_catalogue(clean, merged.read("current"), merged.read("set_aside"))
+    return clean.read("catalogue")
+
+
+def catalogue_star_schema(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The current catalogue as films, four dimensions and their links; returns the links with their members' names."""
+    folder = folder or new_run_dir(spark, "star_schema")
+    merged = VersionedTables(spark, f"{folder}/merged")
+    dv.merge_catalogue(merged, _deliveries(spark, tables_dir))
+    return publishing.publish_star_schema(VersionedTables(spark, f"{folder}/star"), merged.read("current"))
+
+
+def catalogue_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw column: missing, blank and distinct values, text lengths and the most frequent value."""
+    return column_profile(_records(spark, tables_dir))
+
+
+def report_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films that the wide table and all reports leave out, with the lists that cause it."""
+    return coverage_gaps(layers.typed_rows(_records(spark, tables_dir)))
+
+
+def similar_films_by_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each film, the five others with the most similar keyword sets."""
+    return keywords.similar_films(_typed(spark, tables_dir))
+
+
+def keyword_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which keywords go together on at least one film in a hundred, with confidence and lift."""
+    return keywords.keyword_associations(_typed(spark, tables_dir))
 
 
 def genre_popularity_per_film(spark: SparkSession, tables_dir: str, now: datetime = gold.AS_OF, years: int = 10) -> DataFrame:
@@ -393,55 +452,55 @@ def approx_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- streaming ----------------------------------------------------------------------------
-# Each streaming job processes all input available now under a fresh checkpoint
-# folder and returns its output table.  Pointed at the same checkpoint and output
-# again, a job resumes where it stopped.
+# Each streaming job processes all input available now and returns its output table.
+# State, progress and output are in ``folder``: given that of an earlier run, a job goes on
+# where it stopped.  By default it starts afresh.
 
 
-def bronze_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_stream_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Land arriving delivery files in bronze, each exactly once, with the source file name."""
-    run = new_run_dir(spark, "bronze_stream")
+    run = folder or new_run_dir(spark, "bronze_stream")
     stream = st.table_stream(spark, table_path(tables_dir, CSV_DELIVERIES))
     st.run_available(st.bronze_stream(stream, f"{run}/bronze", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/bronze")
 
 
-def stream_movies_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_movies_by_year(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Distinct films per release year, maintained as typed rows arrive."""
-    run = new_run_dir(spark, "stream_movies_by_year")
+    run = folder or new_run_dir(spark, "stream_movies_by_year")
     stream = st.table_stream(spark, table_path(tables_dir, FILM_TYPED))
     st.run_available(st.movies_by_year_stream(stream, f"{run}/report", f"{run}/checkpoint"))
     return st.read_latest_report(spark, f"{run}/report")
 
 
-def stream_company_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_company_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Distinct films per company name, maintained from arriving delivery files."""
-    run = new_run_dir(spark, "stream_company_counts")
+    run = folder or new_run_dir(spark, "stream_company_counts")
     stream = st.table_stream(spark, table_path(tables_dir, CSV_DELIVERIES))
     st.run_available(st.company_counts_stream(stream, f"{run}/report", f"{run}/checkpoint"))
     return st.read_latest_report(spark, f"{run}/report")
 
 
-def stream_deliveries_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_deliveries_per_day(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Files and records per UTC delivery day, maintained as files arrive."""
-    run = new_run_dir(spark, "stream_deliveries_per_day")
+    run = folder or new_run_dir(spark, "stream_deliveries_per_day")
     stream = st.table_stream(spark, table_path(tables_dir, CSV_DELIVERIES))
     st.run_available(st.deliveries_per_day_stream(stream, f"{run}/report", f"{run}/checkpoint"))
     return st.read_latest_report(spark, f"{run}/report")
 
 
-def stream_latest_film_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_latest_film_state(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The current catalogue (latest delivered version per film id), maintained as files arrive."""
-    run = new_run_dir(spark, "stream_latest_film_state")
+    run = folder or new_run_dir(spark, "stream_latest_film_state")
     stream = st.table_stream(spark, table_path(tables_dir, CSV_DELIVERIES))
     for query in st.latest_film_state_stream(stream, f"{run}/changes", f"{run}/set_aside", f"{run}/checkpoint"):
         st.run_available(query)
     return st.current_catalogue(spark, f"{run}/changes")
 
 
-def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_quality_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The four quality rules over typed records of all arrived files, maintained incrementally."""
-    run = new_run_dir(spark, "stream_quality_counts")
+    run = folder or new_run_dir(spark, "stream_quality_counts")
     stream = st.table_stream(spark, table_path(tables_dir, CSV_DELIVERIES))
     st.run_available(st.quality_counts_stream(stream, f"{run}/changes", f"{run}/checkpoint"))
     return st.quality_report(spark, f"{run}/changes")
@@ -460,6 +519,11 @@ def popularity_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.popularity_prediction(_typed(spark, tables_dir))
 
 
+def genre_suggestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A genre for each film that has none, learned from the texts and keywords of those that have."""
+    return suggestion.genre_suggestion(_typed(spark, tables_dir))
+
+
 def catalogue_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest, type, gate (quarantining failing rows), flatten and run the six reports.
 

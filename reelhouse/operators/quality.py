@@ -33,7 +33,7 @@ class QualityGateError(AssertionError):
 
     def __init__(self, rows):
         self.rows = rows
-        failed = ", ".join(f"{r['rule']}({r['checked_column']})={r['violations']}" for r in rows if not r["success"])
+        failed = ", ".join(" ".join(f"{k}={v}" for k, v in r.items() if k != "success") for r in rows if not r["success"])
         super().__init__(f"quality rules failed: {failed}")
 
 

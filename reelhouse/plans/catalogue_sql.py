@@ -176,3 +176,20 @@ WITH k AS (
 SELECT title_key, release_year, list_sort(array_agg(id)) AS ids, count(*) AS films
 FROM k GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+SIMILAR_FILMS_BY_KEYWORDS_SQL = f"""
+WITH {FILM_ROWS_CTE}, {_K},
+own AS (SELECT DISTINCT id, keyword_name FROM k),
+sizes AS (SELECT id, count(*) AS n FROM own GROUP BY id),
+near AS (
+  SELECT a.id, b.id AS other_id, count(*) AS shared
+  FROM own a JOIN own b ON a.keyword_name = b.keyword_name AND a.id <> b.id GROUP BY 1, 2
+),
+scored AS (
+  SELECT near.id, other_id, shared / (a.n + b.n - shared) AS similarity
+  FROM near JOIN sizes a ON a.id = near.id JOIN sizes b ON b.id = other_id
+)
+SELECT id, CAST(rank AS INTEGER) AS rank, other_id, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY similarity DESC, other_id) AS rank FROM scored)
+WHERE rank <= 5
+"""

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.catalogue import RAW_COLUMNS
 from reelhouse.functions.casts import lenient_integer
+from reelhouse.session import stored
 from reelhouse.sources.deliveries import delivery_records
+from reelhouse.sources.versions import VersionedTables
 
 SEQ_BLOCK = 10_000
 
@@ -106,3 +108,25 @@ def merge_current(current: DataFrame | None, records: DataFrame) -> DataFrame:
 def unkeyed_records(records: DataFrame) -> DataFrame:
     """Records set aside because their id cell does not read as a film id."""
     return records.where(F.col("__fid").isNull()).drop("__fid")
+
+
+def unmerged_files(tables: VersionedTables, deliveries: DataFrame) -> DataFrame:
+    """The delivered files that a published merge doesn't hold yet."""
+    return deliveries.join(tables.read("files"), "file_name", "left_anti") if tables.latest() else deliveries
+
+
+def merge_catalogue(tables: VersionedTables, deliveries: DataFrame) -> None:
+    """Bring the published ``current`` catalogue up to date with the files that it doesn't hold.
+
+    ``files`` lists what is merged and ``set_aside`` holds the records without an id.  All three are replaced
+    together, so a run that stops is made up for by the next, which reads the unmerged files again.
+    """
+    new = unmerged_files(tables, deliveries)
+    if tables.latest() and new.isEmpty():
+        return
+    records, files = stored(keyed_records(new), "delivered-records"), new.select("file_name")
+    current, set_aside = None, unkeyed_records(records)
+    if tables.latest():
+        current = tables.read("current")
+        set_aside, files = tables.read("set_aside").unionByName(set_aside), tables.read("files").unionByName(files)
+    tables.publish({"files": files, "set_aside": set_aside, "current": merge_current(current, records)})

@@ -46,17 +46,18 @@ def nested_rows(typed: DataFrame) -> DataFrame:
 
 
 def publish_gated(
-    spark: SparkSession, typed: DataFrame, layer_path: str, rules_path: str, build=None
+    spark: SparkSession, typed: DataFrame, layer_path: str, rules_path: str, build=None, fail: bool = True
 ) -> list:
     """Run the quality gate on ``typed``; if every rule passes, write ``build(typed)`` to ``layer_path``.
 
-    The rule table is always written to ``rules_path`` first.  On a failed rule,
-    raises :class:`~reelhouse.operators.quality.QualityGateError` and writes
-    nothing to ``layer_path``.
+    The rule table is always written to ``rules_path`` first, and its rows are returned.  If a rule fails, nothing is
+    written to ``layer_path``, and with ``fail`` :class:`~reelhouse.operators.quality.QualityGateError` is raised.
     """
     write_layer(rule_table(typed).coalesce(1), rules_path)
-    rows = enforce(spark.read.parquet(rules_path))
-    write_layer(typed if build is None else build(typed), layer_path)
+    rules = spark.read.parquet(rules_path)
+    rows = enforce(rules) if fail else [row.asDict() for row in rules.collect()]
+    if all(row["success"] for row in rows):
+        write_layer(typed if build is None else build(typed), layer_path)
     return rows
 
 

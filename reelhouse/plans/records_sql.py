@@ -69,3 +69,33 @@ SELECT file_name, seq, delivered_at,
 FROM m
 WHERE first_later < delivered_at
 """
+
+
+def _profile(c: str) -> str:
+    return (
+        f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS nulls, "
+        f"count_if(replace({c}, ' ', '') = '') AS blanks, count(DISTINCT {c}) AS distinct_values, "
+        f"min(length({c}))::INTEGER AS min_length, max(length({c}))::INTEGER AS max_length, "
+        f"(SELECT {c} FROM film_records WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS top_value, "
+        f"coalesce((SELECT count(*) FROM film_records WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC LIMIT 1), 0) AS top_count "
+        f"FROM film_records"
+    )
+
+
+CATALOGUE_PROFILE_SQL = " UNION ALL ".join(_profile(c) for c in RAW_COLUMNS)
+
+
+def _no_element(c: str) -> str:
+    return f"coalesce(len({list_elements(c)}), 0) = 0"
+
+
+_LISTS = sorted(spec.column for spec in LIST_SPECS)
+
+REPORT_COVERAGE_GAPS_SQL = f"""
+WITH rows AS (SELECT {int_sql('id')} AS fid, {', '.join(f'{_no_element(c)} AS no_{c}' for c in _LISTS)} FROM film_records)
+SELECT fid AS id, count(*) AS row_count,
+       list_filter([{', '.join(f"CASE WHEN bool_or(no_{c}) THEN '{c}' END" for c in _LISTS)}], lambda x: x IS NOT NULL) AS empty_lists
+FROM rows WHERE fid IS NOT NULL
+GROUP BY fid
+HAVING bool_and({' OR '.join(f'no_{c}' for c in _LISTS)})
+"""

@@ -39,6 +39,9 @@ CASES = [
     ("cast_failure_counts", rs.CAST_FAILURE_COUNTS_SQL, 0),
     ("unparseable_list_cells", rs.UNPARSEABLE_LIST_CELLS_SQL, 0),
     ("late_delivery_report", rs.LATE_DELIVERY_REPORT_SQL, 0),
+    ("catalogue_profile", rs.CATALOGUE_PROFILE_SQL, 0),
+    ("report_coverage_gaps", rs.REPORT_COVERAGE_GAPS_SQL, 0),
+    ("similar_films_by_keywords", cs.SIMILAR_FILMS_BY_KEYWORDS_SQL, 1e-12),
     ("genre_year_summary", cs.GENRE_YEAR_SUMMARY_SQL, 1e-9),
     ("company_genre_counts", cs.COMPANY_GENRE_COUNTS_SQL, 0),
     ("country_year_releases", cs.COUNTRY_YEAR_RELEASES_SQL, 0),
