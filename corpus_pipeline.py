@@ -32,8 +32,9 @@ def identify_language(spark: SparkSession, documents: DataFrame, tables_dir: str
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Delete runs of lines that repeat earlier ones, and documents that consist of nothing else."""
-    left = line_dedup.delete_repeated_lines(documents)
-    some = (F.col("lines_removed") == 0) | F.col("text").rlike(r"\S")
+    removed = _unused(documents)
+    left = line_dedup.delete_repeated_lines(documents, removed_as=removed)
+    some = (F.col(removed) == 0) | F.col("text").rlike(r"\S")
     return _measured(left.where(some).select(documents.columns))
 
 
@@ -41,13 +42,13 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir:
     """Keep one row of each group of near duplicates: that of smallest id, a null one being the last choice."""
     # Ids may be missing, repeat, or name different texts, so a row goes by all that it holds.
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*documents.columns).alias("hash"))
-    rows = documents.withColumn("row", row)
+    rows = documents.select(row.alias("row"), F.struct("*").alias("all"), "text")
     times = simhash.near_duplicates(rows, key="row").groupBy("row", "component").agg(F.count(F.lit(1)).alias("times"))
     first = F.col("row") == F.col("component")
     others = times.where(~first | (F.col("times") > 1)).select("row", first.alias("first")).checkpoint()
-    single = rows.join(others.select("row"), "row", "left_anti").select(documents.columns)
+    single = rows.join(others.select("row"), "row", "left_anti").select("all.*")
     # First choices that stand in the table several times are all alike.
-    repeated = rows.join(others.where("first").select("row"), "row", "left_semi").select(documents.columns)
+    repeated = rows.join(others.where("first").select("row"), "row", "left_semi").select("all.*")
     return single.unionByName(repeated.distinct())
 
 
@@ -61,6 +62,11 @@ def pack_sequences(spark: SparkSession, documents: DataFrame, tables_dir: str) -
     return queries.packed(documents)
 
 
+def _unused(documents: DataFrame) -> str:
+    """A column name that the documents don't have."""
+    return "_" * (1 + max(map(len, documents.columns)))
+
+
 def _measured(documents: DataFrame) -> DataFrame:
     """``n_chars`` brought up to date with the text."""
     return documents.withColumn("n_chars", F.length("text").cast("long"))

@@ -1,45 +1,54 @@
-"""Deleting runs of lines that repeat earlier ones, with Spark's own functions only.
+"""Deleting runs of lines that repeat earlier ones by winnowing, with Spark's own functions only.
 
 A run of lines is worth deleting from a least number of characters on, whether one long
-line or many short ones hold them.  It is found by its shortest parts of that size: from
-each line the shortest downwards, and to each line the shortest upwards.  Every line of a
-repeated run lies in such a part that repeats, too, so a run goes as a whole, however long
-it is.  Parts that occur once in the corpus are dropped first, which leaves little of
-ordinary text.
+line or many short ones hold them.  A window is a shortest run of that size, from a line
+downwards or to a line upwards.  Each window selects its line of least hash, and equal
+windows select the same one: any repeat shows as a selected line that stands in several
+places.  Only there are whole windows compared, by their lines' hashes.  Matches
+extend both ways, since every line of a repeated run lies in a window that repeats, too.
+Overlapping later windows are joined and deleted as one run, however long it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.session import stored
 
-def _shortest_runs(text: Column, characters: int) -> Column:
-    """An array of (first, last, run): line numbers from 1, and a hash of the lines in between."""
-    from_each_line = F.lit(r"(?<![^\n])(?=([\s\S]{%d}[^\n]*))[^\n]*\n?" % characters)
 
-    def feeds(part: Column) -> Column:
-        return F.length(part) - F.length(F.replace(part, F.lit("\n"), F.lit("")))
-
-    def run(first: Column, last: Column, part: Column) -> Column:
-        # Two seeds make 128 bits, so that different lines don't meet in a large corpus.
-        both = F.struct(F.xxhash64(part).alias("a"), F.xxhash64(F.lit(1), part).alias("b"))
-        return F.struct(first.alias("first"), last.alias("last"), both.alias("run"))
-
-    down = F.transform(
-        F.regexp_extract_all(text, from_each_line, F.lit(1)), lambda part, i: run(i + 1, i + 1 + feeds(part), part)
+def _windows(documents: DataFrame, characters: int) -> DataFrame:
+    """(place, last, pick, run): each window's place and last line, its selected line, and a hash of all its lines."""
+    # Rows of the same key and version are told apart here, so that their lines don't mix.
+    texts = documents.withColumn("row", F.monotonically_increasing_id())
+    texts = texts.select("key", "version", "row", F.posexplode(F.split("text", "\n")).alias("line", "own"))
+    # Two seeds make 128 bits, so that different lines don't meet in a large corpus.
+    lines = texts.select(
+        "key", "version", "row", (F.col("line") + 1).alias("line"), F.length("own").cast("long").alias("size"),
+        F.struct(F.xxhash64("own").alias("a"), F.xxhash64(F.lit(1), "own").alias("b")).alias("hash"),
     )
-    # Upwards is downwards in the reversed text.
-    ends = F.transform(F.regexp_extract_all(F.reverse(text), from_each_line, F.lit(1)), lambda part, i: F.struct(i.alias("i"), part.alias("part")))
-    # Without its last line, a run that is shortest downwards, too, is under the least size.
-    other = F.filter(ends, lambda e: F.length(e["part"]) - F.length(F.substring_index(e["part"], "\n", 1)) > characters)
-
-    def upwards(lines: Column) -> Column:
-        return F.transform(other, lambda e: run(lines - e["i"] - feeds(e["part"]), lines - e["i"], F.reverse(e["part"])))
-
-    # An array of one, so that the text's lines are counted once and not for each run.
-    up = F.flatten(F.transform(F.array(feeds(text) + 1), upwards))
-    return F.concat(down, up)
+    text = Window.partitionBy("row")
+    before = text.orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = lines.withColumn("end", F.sum(F.col("size") + 1).over(before) - 1).withColumn("start", F.col("end") - F.col("size"))
+
+    def run(hashes: Column) -> Column:
+        return F.struct(F.xxhash64(hashes).alias("a"), F.xxhash64(F.lit(1), hashes).alias("b"))
+
+    def found(frame, first: Column, last: Column) -> DataFrame:
+        measured = lines.select(
+            "key", "version", first.alias("first"), last.alias("last"),
+            F.min("start").over(frame).alias("start"), F.max("end").over(frame).alias("end"), F.max("start").over(frame).alias("last_start"),
+            F.min(F.struct("hash", "line")).over(frame).alias("pick"), F.collect_list("hash").over(frame).alias("hashes"),
+        )
+        return measured.where(F.col("end") - F.col("start") >= characters)
+
+    line = F.col("line")
+    frame = text.orderBy("start").rangeBetween(Window.currentRow, characters)
+    down = found(frame, line, F.max("line").over(frame))
+    frame = text.orderBy("end").rangeBetween(-characters, Window.currentRow)
+    # Where an upward window is shortest downwards, too, it is there already.
+    up = found(frame, F.min("line").over(frame), line).where(F.col("last_start") - 1 - F.col("start") >= characters)
+    return down.unionByName(up).select(F.struct("key", "version", "first").alias("place"), "last", "pick", run(F.col("hashes")).alias("run"))
 
 
 def repeated_runs(documents: DataFrame, characters: int = 50) -> DataFrame:
@@ -48,14 +57,13 @@ def repeated_runs(documents: DataFrame, characters: int = 50) -> DataFrame:
     ``documents`` has ``key``, ``version`` and ``text``.  Earlier means a smaller key, then a smaller
     version, then a smaller line number.
     """
-    known = documents.where("key IS NOT NULL AND text IS NOT NULL")
-    parts = known.select("key", "version", F.inline(_shortest_runs(F.col("text"), characters)))
-    shared = parts.groupBy("run").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("run").checkpoint()
-    place = F.struct("key", "version", "first").alias("place")
-    found = parts.join(shared, "run", "left_semi").select("run", place, "last").checkpoint()
-    # Stored before the join: then it reads plain shuffles, which adaptive execution can split at a frequent run.
-    earliest = found.groupBy("run").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest < latest")
-    later = found.join(earliest.select("run", "earliest").checkpoint(), "run").where("place > earliest")
+    # Stored before the joins: then these read plain shuffles, which adaptive execution can split at a frequent line.
+    windows = stored(_windows(documents.where("key IS NOT NULL AND text IS NOT NULL"), characters), "line-windows")
+    position = F.struct("place.key", "place.version", "pick.line")
+    selected = windows.groupBy("pick.hash").agg(F.min(position).alias("earliest"), F.max(position).alias("latest")).where("earliest < latest")
+    matched = stored(windows.join(selected.select("hash"), F.col("pick.hash") == F.col("hash"), "left_semi").select("place", "last", "run"), "line-matches")
+    earliest = matched.groupBy("run").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest < latest")
+    later = matched.join(stored(earliest.select("run", "earliest"), "line-runs"), "run").where("place > earliest")
     lines = F.struct(F.col("place.first").alias("first"), "last")
     repeats = later.groupBy("place.key", "place.version").agg(F.sort_array(F.collect_set(lines)).alias("parts"))
     n = F.size("parts")
@@ -74,8 +82,10 @@ def repeated_runs(documents: DataFrame, characters: int = 50) -> DataFrame:
     return repeats.select("key", "version", runs.alias("runs"))
 
 
-def delete_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", characters: int = 50) -> DataFrame:
-    """The rows with repeated runs of lines deleted from ``text``, and ``lines_removed`` added.
+def delete_repeated_lines(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", characters: int = 50, removed_as: str = "lines_removed"
+) -> DataFrame:
+    """The rows with repeated runs of lines deleted from ``text``, and their number as a last column.
 
     A run is one line or more with at least ``characters`` in all, line feeds between them
     included; shorter repeats are ordinary.  Lines are compared as they are, split at line
@@ -102,7 +112,6 @@ def delete_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
         *(
             F.when(F.col("runs").isNull(), F.col("text")).otherwise(left).alias(text) if c == text else F.col("row")[c].alias(c)
             for c in documents.columns
-            if c != "lines_removed"
         ),
-        F.coalesce(removed, F.lit(0)).alias("lines_removed"),
+        F.coalesce(removed, F.lit(0)).alias(removed_as),
     )

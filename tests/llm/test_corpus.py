@@ -72,6 +72,16 @@ def test_single_long_lines_and_runs_of_short_lines_are_repeats(spark):
     assert left == {1: rows[0][1], 2: "c\nd", 3: "", 4: rows[3][1], 5: "g\nh"}
 
 
+def test_long_line_after_short_ones_and_clashing_names(spark):
+    import corpus_pipeline
+
+    long = "some words " * 450_000
+    rows = [(1, "\n" * 49 + long), (2, "x\n" + long), (3, "y")]
+    frame = _documents(spark, rows).withColumn("lines_removed", F.lit(9))
+    left = corpus_pipeline.drop_repeated_lines(spark, frame, "").collect()
+    assert {r.doc_id: (len(r.text), r.lines_removed) for r in left} == {1: (len(long) + 49, 9), 2: (1, 9), 3: (1, 9)}
+
+
 @pytest.mark.parametrize("distance", [0, 2, 3])
 def test_fingerprint_links_match_all_pairs(spark, distance):
     random.seed(4)
@@ -97,10 +107,10 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
 
     one, two, three, four = (" ".join(f"{name}{i}" for i in range(300)) for name in ("one", "two", "three", "four"))
     rows = [(1, one), (1, one), (1, one), (2, one.upper()), (2, two), (None, three), (None, three.upper()), (None, four), (7, four), (1, "other words")]
-    kept = corpus_pipeline.drop_near_duplicates(spark, _documents(spark, rows).withColumnRenamed("row", "source"), "")
+    kept = corpus_pipeline.drop_near_duplicates(spark, _documents(spark, rows), "")
     found = sorted(((r.doc_id or 0, r.text.lower()) for r in kept.collect()))
     assert found == sorted([(1, one), (2, two), (0, three), (7, four), (1, "other words")])
-    assert kept.columns == ["doc_id", "text", "key", "source"]
+    assert {(r.key, r.row) for r in kept.collect()} == {(7, "x")} and kept.columns == ["doc_id", "text", "key", "row"]
 
 
 def test_neighbours_find_nine_tenths_and_order_ties(spark):
