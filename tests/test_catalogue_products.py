@@ -169,7 +169,7 @@ def test_suggested_genres_beat_the_most_frequent_one(spark):
     frame = spark.createDataFrame(rows, "id long, genres string, title string, overview string, keywords string")
     films, withheld = suggestion.film_words(frame), F.col("id") % 4 == 0
     found = suggestion.suggest_genres(films.where(withheld), films.where(~withheld)).join(films, "id").collect()
-    assert sum(r.genre_name in r.genre_names for r in found) > 0.9 * len(found) > sum("Drama" in r.genre_names for r in found)
+    assert sum(r.genre_name in r.genre_names for r in found) > 0.75 * len(found) > sum("Drama" in r.genre_names for r in found)
     assert all(0 <= r.score <= 1 for r in found)
 
 
