@@ -115,18 +115,20 @@ class LanguageModel:
 
 
 def learn_languages(
-    labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 200
+    labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 200, longest: int = 100_000
 ) -> LanguageModel:
     """Fit on a bounded sample: ``per_language`` whole texts of each language, picked by their key's hash.
 
-    Rows with a null key, text or language teach nothing; rows of a repeated key all count.
+    Rows with a null key, text or language teach nothing, nor do texts of over ``longest`` characters.  Of the texts
+    under one key, one for each language counts.
     """
-    rows = labelled.select(key, F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
+    rows = labelled.select(key, F.col(text).alias("text"), F.col(lang).alias("lang")).dropna().where(F.length("text") <= longest)
     pick = Window.partitionBy("lang").orderBy(F.xxhash64(key), key)
     # Keys are picked first, so that no texts but the sample's leave their partition.
-    picked = rows.select(key, "lang").withColumn("pick", F.row_number().over(pick)).where(F.col("pick") <= per_language)
+    picked = rows.select(key, "lang").distinct().withColumn("pick", F.row_number().over(pick)).where(F.col("pick") <= per_language)
     sample = (
-        rows.join(F.broadcast(picked.select(key, "lang").distinct()), [key, "lang"])
+        rows.join(F.broadcast(picked.select(key, "lang")), [key, "lang"])
+        .groupBy(key, "lang").agg(F.min("text").alias("text"))
         .select("text", "lang")
         .toPandas()
         .sort_values(["lang", "text"])

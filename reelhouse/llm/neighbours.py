@@ -92,6 +92,14 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _one_per_key(rows: pd.DataFrame) -> pd.DataFrame:
+    """The row of greatest vector for each key; all rows of a key lie in the same block."""
+    if rows["key"].is_unique:
+        return rows
+    order = sorted(range(len(rows)), key=lambda i: tuple(rows["vector"].iat[i]), reverse=True)
+    return rows.iloc[order].drop_duplicates("key")
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     is_query: Column,
@@ -105,7 +113,7 @@ def nearest_neighbours(
 
     Every usable row is searched, apart from those with the query's own key.  Null and zero
     vectors, and those with a null or non-finite component, take no part; neither do rows
-    with a null key.  Vectors are compared with those of their own length only.  Ties go to
+    with a null key.  A key that stands on several rows counts once, with the greatest of its vectors.  Vectors are compared with those of their own length only.  Ties go to
     the smaller key.  ``block`` rows meet ``queries_at_once`` queries in a task, which bounds
     its memory; blocks are dealt by the key's hash, so equal vectors don't gather in one.
     """
@@ -128,6 +136,7 @@ def nearest_neighbours(
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(held):
             return pd.DataFrame({"query_id": [], "key": [], "score": []})
+        asked, held = _one_per_key(asked), _one_per_key(held)
         index = SortedProjections(held["key"].to_numpy(), np.stack(held["vector"].to_list()))
         found = [index.nearest(query, own, k) for own, query in zip(asked["key"], asked["vector"])]
         keys, scores = (np.concatenate(part) for part in zip(*found))

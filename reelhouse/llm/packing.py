@@ -17,16 +17,18 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.llm.bpe import PIECES
+from reelhouse.llm.bpe import PIECES, codec
 
 LENGTH = 2048
 END = 0  # the id that closes each text
+LONG_GAP = regex.compile(r"\s{100000}")  # the tokenizer library runs out of stack in white space not much longer
 
 
 @lru_cache(maxsize=2)
@@ -37,6 +39,13 @@ def tokenizer(rank_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_ids(text: str | None, rank_file: str) -> list[int]:
+    """A text's token ids, without the closing one."""
+    if text and len(text) >= 100_000 and LONG_GAP.search(text):
+        return np.frombuffer(next(iter(codec(rank_file).encode([text]))), "<u4").tolist()
+    return tokenizer(rank_file).encode_ordinary(text or "")
+
+
 def token_pieces(text: Column, rank_file: str, length: int = LENGTH) -> Column:
     """An array of (piece, start, length, ids) per text: its ids and the closing one, cut to ``length``.
 
@@ -46,10 +55,9 @@ def token_pieces(text: Column, rank_file: str, length: int = LENGTH) -> Column:
 
     @F.pandas_udf("array<struct<piece: int, start: long, length: int, ids: binary>>")
     def cut(texts: pd.Series) -> pd.Series:
-        encode = tokenizer(rank_file).encode_ordinary
         rows = []
         for text in texts:
-            ids = array("I", [*encode(text), END] if text else [END])
+            ids = array("I", [*token_ids(text, rank_file), END])
             if sys.byteorder == "big":
                 ids.byteswap()
             total = len(ids)

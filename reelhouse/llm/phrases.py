@@ -173,13 +173,15 @@ def frequent_phrases(
     named = stored(words.withColumn("state", number_of("lang", "phrase")), "phrases")
     word_names = named.select(F.col("phrase").alias("last"), F.col("state").alias("word"))
     trie, levels = PhraseTrie(n_words), [named]
+    blocks = 64 + (totals.agg(F.sum("total")).first()[0] or 0) // 1_000_000
     for size in range(2, longest + 1):
         if size > 2:
             codes = levels[-1].select("code").toPandas()["code"].to_numpy(dtype=np.int64)
             trie.add(codes // width, codes % width)
             levels[-1] = levels[-1].withColumn("state", _state_of(trie)("code")).drop("code")
-        found = encoded.mapInArrow(_extensions(trie, size), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-        found = stored(found.where(F.col("n") >= least), "phrases")
+        found = encoded.mapInArrow(_extensions(trie, size, blocks), "block long, codes binary, n binary")
+        found = found.repartition("block").sortWithinPartitions("block").mapInArrow(_sum_blocks(least), "code long, n long")
+        found = stored(found, "phrases")
         if found.count() > held:
             return words.unionByName(_count_by_shuffling(texts, least, longest)), totals
         before = levels[-1].select("lang", F.col("phrase").alias("first"), "state")
@@ -201,12 +203,30 @@ def _state_of(trie: PhraseTrie):
     return state
 
 
-def _extensions(trie: PhraseTrie, size: int, most: int = 8_000_000):
-    """Counts the phrases of ``size`` words whose first and last ``size - 1`` words the trie accepts."""
+def _summed(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each code once, in ascending order, with the sum of its numbers."""
+    if not len(codes):
+        return codes, n
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+    return codes[starts], np.add.reduceat(n[order], starts)
+
+
+def _extensions(trie: PhraseTrie, size: int, blocks: int, most: int = 8_000_000):
+    """Counts the phrases of ``size`` words whose first and last ``size - 1`` words the trie accepts.
+
+    Counts come in ``blocks`` by the phrases' codes, each an array in one cell: that is far less work to shuffle than
+    a row for each phrase.
+    """
 
     def sums(codes: list[np.ndarray]) -> pa.RecordBatch:
         code, n = np.unique(np.concatenate(codes), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(code), pa.array(n)], ["code", "n"])
+        block = code % blocks
+        order = np.argsort(block, kind="stable")
+        block, starts = np.unique(block[order], return_index=True)
+        cells = [[part.tobytes() for part in np.split(values[order], starts[1:])] for values in (code, n)]
+        return pa.RecordBatch.from_arrays([pa.array(block), *(pa.array(own, pa.binary()) for own in cells)], ["block", "codes", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, held = [], 0
@@ -228,6 +248,28 @@ def _extensions(trie: PhraseTrie, size: int, most: int = 8_000_000):
     return count
 
 
+def _sum_blocks(least: int):
+    """Sums the tasks' counts, block by block, and keeps the phrases that occur often enough."""
+
+    def total(held: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+        codes, n = _summed(*(np.frombuffer(b"".join(cells), np.int64) for cells in zip(*held)))
+        return pa.RecordBatch.from_arrays([pa.array(codes[n >= least]), pa.array(n[n >= least])], ["code", "n"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held = None, []
+        for batch in batches:
+            for own, *cells in zip(*(column.to_pylist() for column in batch.columns)):
+                if own != block and held:
+                    yield total(held)
+                    held = []
+                block = own
+                held.append(cells)
+        if held:
+            yield total(held)
+
+    return add_up
+
+
 def collocations(
     documents: DataFrame, text: str = "text", lang: str = "lang", least: int = 100, longest: int = 5, k: int = 2000, held: int = 2_000_000
 ) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.suffix_array import common_prefixes, suffix_array
 from reelhouse.llm.texts import portions
-from reelhouse.session import stored
+from reelhouse.session import RunTables
 
 LENGTH = 100
 GRAM = 32
@@ -181,9 +181,10 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(found, columns=["key", "version", "start", "end"])
 
 
-def _compare_each_window(strings: DataFrame) -> DataFrame:
+def _compare_each_window(strings: DataFrame, tables: RunTables) -> DataFrame:
     """The same for marks with too many surroundings for one task: every window is a row."""
-    windows = stored(
+    windows = tables.store(
+        "windows",
         strings.withColumn("before", F.explode(F.expr("sequence(0, length(left))")))
         .where(F.length("right") >= REACH - F.col("before"))
         .select(
@@ -192,7 +193,6 @@ def _compare_each_window(strings: DataFrame) -> DataFrame:
             F.expr(f"concat(substring(left, length(left) - before + 1, before), substring(right, 1, {REACH} - before))").alias("rest"),
             F.struct("key", "version", (F.col("at") - F.col("before")).alias("start")).alias("place"),
         ),
-        "byte-windows",
     )
     window = ["mark", "before", "rest"]
     earliest = windows.groupBy(window).agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
@@ -200,22 +200,30 @@ def _compare_each_window(strings: DataFrame) -> DataFrame:
     return later.withColumn("end", F.col("start") + LENGTH)
 
 
+def _by_text(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy("key", "version").agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
+
+
 def repeated_stretches(documents: DataFrame) -> DataFrame:
     """(key, version, stretches): for each text with repeats, arrays (start, end) of bytes to remove, which may overlap.
 
-    ``documents`` has ``key``, ``version`` and ``text``, none of them null.
+    ``documents`` has ``key``, ``version`` and ``text``, none of them null.  What each step finds is stored
+    by text, and the tables behind it are dropped, so that few of them take up space at a time.
     """
+    tables = RunTables(documents.sparkSession, "byte-dedup")
     shared = documents.select("text").mapInPandas(_marks, "mark long").groupBy("mark").count().where("count > 1")
     marks = documents.select("key", "version", "text").mapInPandas(
         _marks, "mark long, around long, key long, version int, at int"
     )
     # Stored before they are joined again: then adaptive execution can split a frequent mark.
-    hits = stored(marks.join(shared, "mark", "left_semi"), "byte-marks")
+    hits = tables.store("marks", marks.join(shared, "mark", "left_semi"))
     place = F.struct("key", "version", "at")
-    first = stored(hits.groupBy("mark", "around").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")), "byte-firsts")
+    first = tables.store("firsts", hits.groupBy("mark", "around").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")))
     same = hits.join(first.where("times > 1").select("mark", "around", "first"), ["mark", "around"]).where(place > F.col("first")).select(
         "key", "version", F.greatest(F.col("at") - REACH, F.lit(0)).alias("start"), (F.col("at") + LENGTH).alias("end")
     )
+    same = tables.store("same", _by_text(same))
+    tables.drop("marks")
 
     several = first.groupBy("mark").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     unlike = (
@@ -223,17 +231,20 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
         .groupBy("first.key", "first.version")
         .agg(F.collect_list(F.struct("first.at", "mark", "kinds")).alias("places"))
     )
-    strings = stored(
+    strings = tables.store(
+        "surroundings",
         documents.join(unlike, ["key", "version"])
         .select("key", "version", "text", "places")
         .mapInPandas(_surroundings, "mark long, kinds long, key long, version int, at int, left binary, right binary"),
-        "byte-surroundings",
     )
+    tables.drop("firsts")
     few = strings.where(F.col("kinds") <= MANY).drop("kinds").repartition("mark").sortWithinPartitions("mark")
-    found = same.unionByName(few.mapInPandas(_compare, STRETCH)).unionByName(
-        _compare_each_window(strings.where(F.col("kinds") > MANY))
-    )
-    return found.groupBy("key", "version").agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
+    alike = tables.store("sorted", _by_text(few.mapInPandas(_compare, STRETCH)))
+    often = tables.store("compared", _by_text(_compare_each_window(strings.where(F.col("kinds") > MANY), tables)))
+    tables.drop("windows")
+    tables.drop("surroundings")
+    found = same.unionByName(alike).unionByName(often)
+    return found.groupBy("key", "version").agg(F.flatten(F.collect_list("stretches")).alias("stretches"))
 
 
 def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

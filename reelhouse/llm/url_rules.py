@@ -1,8 +1,8 @@
 """Judging URLs by given site rules and by rules mined from judged URLs.
 
 A URL is described by a few tokens: its host and the host's endings, the first folder of
-its path, its file ending and its parameters' names.  FP-growth finds the combinations
-that go with a verdict.  Rules below the least support or confidence are dropped, and so
+its path, its file ending and its parameters' names, together and one at a time.  FP-growth
+finds the combinations that go with a verdict.  Rules below the least support or confidence are dropped, and so
 are those that a shorter rule already covers.  An inverted index from token to rules
 counts how many of a rule's tokens a URL has; a rule applies when it has them all.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
+PARAMETER = "parameter="
 VERDICT = "verdict="  # marks the items that stand for a verdict
 
 
@@ -48,18 +49,21 @@ def site_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
 
 
 def url_tokens(url: Column) -> Column:
-    """Up to five tokens for the host and path, and one for each parameter's name; each once."""
+    """Up to six tokens for the host, the path and all parameters' names together, and one for each name; each once."""
     host, path = host_of(url), path_of(url)
     query = F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1)
-    names = F.transform(F.split(query, "&"), lambda pair: F.concat(F.lit("parameter="), F.split_part(pair, F.lit("="), F.lit(1))))
+    names = F.array_sort(F.array_distinct(F.transform(F.split(query, "&"), lambda pair: F.split_part(pair, F.lit("="), F.lit(1)))))
+    names = F.coalesce(F.filter(names, lambda name: name != ""), F.array().cast("array<string>"))
     tokens = F.array(
         F.concat(F.lit("host="), host),
         F.concat(F.lit("site="), F.substring_index(host, ".", -2)),
         F.concat(F.lit("domain="), F.substring_index(host, ".", -1)),
         F.concat(F.lit("folder="), F.regexp_extract(path, r"^/([^/]+)/", 1)),
         F.concat(F.lit("ending="), F.regexp_extract(path, r"\.([A-Za-z0-9]{1,8})$", 1)),
+        F.concat(F.lit("parameters="), F.array_join(names, "&")),
     )
-    return F.array_distinct(F.filter(F.concat(tokens, F.coalesce(names, F.array())), lambda token: ~token.endswith("=")))
+    single = F.transform(names, lambda name: F.concat(F.lit(PARAMETER), name))
+    return F.concat(F.array_distinct(F.filter(tokens, lambda token: ~token.endswith("="))), single)
 
 
 class MinedRule(NamedTuple):
@@ -82,15 +86,27 @@ def mine_rules(
     URLs with these tokens, ``judged`` must have one, so that a few don't speak for many.  The
     least support bounds the number of rules, so they can be collected.
     """
-    items = F.array_append(url_tokens(F.col(url)), F.concat(F.lit(VERDICT), F.coalesce(F.col(verdict), F.lit(""))))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=0.01).fit(
-        pages.where(F.col(url).isNotNull()).select(items.alias("items"))
-    )
-    last = F.col("consequent")[0]
-    found = model.associationRules.where(last.startswith(VERDICT) & (last != VERDICT)).select("antecedent", last.alias("verdict"), "confidence")
+    own = F.concat(F.lit(VERDICT), F.coalesce(F.col(verdict), F.lit("")))
+    urls = pages.where(F.col(url).isNotNull()).select(own.alias("own"), url_tokens(F.col(url)).alias("tokens"))
+    n_urls = urls.count()
+    named = F.filter("tokens", lambda token: token.startswith(PARAMETER))
+    others = F.array_append(F.filter("tokens", lambda token: ~token.startswith(PARAMETER)), F.col("own"))
+    # Each URL is one row without single names, and one row for each name: so no row is long, and none of its
+    # combinations is counted twice for a URL.
     shares: dict[frozenset[str], dict[str, float]] = defaultdict(dict)
-    for row in found.collect():
-        shares[frozenset(row.antecedent)][row.verdict.removeprefix(VERDICT)] = row.confidence
+    for rows, n_rows, single in (
+        (urls.select(others.alias("items")), n_urls, False),
+        (urls.select(others.alias("items"), F.explode(named).alias("name")).select(F.array_append("items", F.col("name")).alias("items")), None, True),
+    ):
+        n_rows = rows.count() if n_rows is None else n_rows
+        if not n_rows or support * n_urls > n_rows:
+            continue
+        model = FPGrowth(itemsCol="items", minSupport=support * n_urls / n_rows, minConfidence=0.01).fit(rows)
+        last = F.col("consequent")[0]
+        found = model.associationRules.where(last.startswith(VERDICT) & (last != VERDICT))
+        found = found.where(F.exists("antecedent", lambda token: token.startswith(PARAMETER)) == single)
+        for row in found.select("antecedent", last.alias("verdict"), "confidence").collect():
+            shares[frozenset(row.antecedent)][row.verdict.removeprefix(VERDICT)] = row.confidence
     kept: list[MinedRule] = []
     for tokens, share in sorted(shares.items(), key=lambda rule: (len(rule[0]), sorted(rule[0]))):
         known, best = sum(share.values()), max(share, key=lambda verdict: (share[verdict], verdict))

@@ -78,8 +78,11 @@ def test_long_line_after_short_ones_and_clashing_names(spark):
     long = "some words " * 450_000
     rows = [(1, "\n" * 49 + long), (2, "x\n" + long), (3, "y")]
     frame = _documents(spark, rows).withColumn("lines_removed", F.lit(9))
+    left = line_dedup.delete_repeated_lines(frame, removed_as="gone").collect()
+    assert {r.doc_id: (len(r.text), r.lines_removed, r.gone) for r in left} == {1: (len(long) + 49, 9, 0), 2: (1, 9, 1), 3: (1, 9, 0)}
+    # The second document is a near copy of the first, so the pipeline keeps no scrap of it.
     left = corpus_pipeline.drop_repeated_lines(spark, frame, "").collect()
-    assert {r.doc_id: (len(r.text), r.lines_removed) for r in left} == {1: (len(long) + 49, 9), 2: (1, 9), 3: (1, 9)}
+    assert {r.doc_id: (len(r.text), r.lines_removed) for r in left} == {1: (len(long) + 49, 9), 3: (1, 9)}
 
 
 @pytest.mark.parametrize("distance", [0, 2, 3])
@@ -132,6 +135,18 @@ def test_neighbours_find_nine_tenths_and_order_ties(spark):
     assert all(r.vec_id < 2000 and r.query_id < 2000 for r in found)
 
 
+def test_repeated_vector_ids_count_once(spark):
+    random = np.random.default_rng(6)
+    vectors = random.normal(size=(40, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    frame = spark.createDataFrame(rows + rows[:10] * 3, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(frame, F.col("vec_id") < 3).collect()
+    for query in range(3):
+        own = [r.vec_id for r in sorted((r for r in found if r.query_id == query), key=lambda r: r.rank)]
+        scores = vectors @ vectors[query]
+        assert own == [int(i) for i in np.argsort(-scores) if i != query][:20]
+
+
 def test_best_fit_takes_the_tightest_open_sequence():
     random.seed(6)
     sizes = np.array([random.randint(1, 100) for _ in range(500)])
@@ -168,6 +183,14 @@ def test_packed_sequences_hold_every_text(spark):
             assert sum((part for (key, _), part in sorted(pieces.items()) if key == i), []) == ids
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the public vocabulary files")
+def test_long_white_space_is_packed():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    short, long = ("a" + " " * n + "b" for n in (150_000, 1_200_000))
+    assert packing.token_ids(short, path) == packing.tokenizer(path).encode_ordinary(short)
+    assert len(packing.token_ids(long, path)) > 3
+
+
 def test_packing_in_groups_gives_each_its_own_sequences(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     try:
@@ -212,3 +235,12 @@ def test_pipeline_keeps_clean_documents_and_drops_copies(spark, sf0001):
     pieces = corpus_pipeline.run(spark, sf0001)
     used = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
     assert used.where("n > 2048 OR n != end").count() == 0
+
+
+def test_urls_with_many_parameters_are_mined(spark):
+    names = "&".join(f"p{i}=1" for i in range(40))
+    rows = [(f"http://a{i}.com/x?{names}", "block") for i in range(30)] + [(f"http://b{i}.com/x?p1=2", "allow") for i in range(60)]
+    frame = spark.createDataFrame([*rows, (f"http://c.com/?{names}&z=1", None)], "url string, verdict string")
+    rules = url_rules.mine_rules(frame, support=0.1)
+    found = frame.where("verdict IS NULL").select(url_rules.mined_verdict(F.col("url"), rules).alias("v")).first()
+    assert found.v == "block"
