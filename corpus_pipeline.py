@@ -15,6 +15,7 @@ from reelhouse.session import new_run_dir
 from reelhouse.sources.tables import read_table
 
 LEAST_CERTAINTY = 0.5
+LEAST_NEW = 0.2
 
 
 def identify_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,10 +32,14 @@ def identify_language(spark: SparkSession, documents: DataFrame, tables_dir: str
 
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Delete runs of lines that repeat earlier ones, and documents that consist of nothing else."""
-    removed = _unused(documents)
-    left = line_dedup.delete_repeated_lines(documents, removed_as=removed)
-    some = (F.col(removed) == 0) | F.col("text").rlike(r"\S")
+    """Delete runs of lines that repeat earlier ones, and documents of which that leaves too little.
+
+    A document that stood earlier but for a fifth is a near copy: its changed lines alone would be scraps.
+    """
+    size = _unused(documents)
+    removed = size + "_"
+    left = line_dedup.delete_repeated_lines(documents.withColumn(size, F.length("text")), removed_as=removed)
+    some = (F.col(removed) == 0) | (F.col("text").rlike(r"\S") & (F.length("text") >= LEAST_NEW * F.col(size)))
     return _measured(left.where(some).select(documents.columns))
 
 
