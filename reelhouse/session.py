@@ -57,8 +57,8 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows written as a table in the shared folder and read again.
+def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """The rows written as a table in the shared folder, or in ``folder``, and read again.
 
     Like ``checkpoint()``, this cuts lineage and survives lost executors.  It also frees
     later plans from what Spark has inferred about the rows, which grows with every round
@@ -66,7 +66,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     this step are deleted as soon as the table is complete, since nothing reads them again.
     """
     spark = df.sparkSession
-    folder = new_run_dir(spark, name)
+    folder = folder or new_run_dir(spark, name)
     before = spark.conf.get(FREE_SHUFFLES, "false")
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
@@ -74,3 +74,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+class RunTables:
+    """Intermediate tables of one run, which can be dropped as soon as no later step reads them."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._folder, self._written = spark, new_run_dir(spark, name), set()
+
+    def store(self, name: str, df: DataFrame) -> DataFrame:
+        self._written.add(name)
+        return stored(df, name, f"{self._folder}/{name}")
+
+    def drop(self, name: str) -> None:
+        """Delete a table that this run has stored; tables made from it must be stored by now, too."""
+        self._written.remove(name)
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
