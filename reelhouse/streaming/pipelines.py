@@ -30,7 +30,7 @@ from reelhouse.operators.cleaning import cast_columns
 from reelhouse.operators.nested import flatten_list, surviving_films
 from reelhouse.operators.quality import rule_counts_per_id, rule_totals
 from reelhouse.plans.deliveries import CURRENT_COLUMNS, keyed_records
-from reelhouse.sources.deliveries import delivery_records, split_csv_records
+from reelhouse.sources.deliveries import count_csv_records, delivery_records
 
 
 def table_stream(spark: SparkSession, table_file: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -151,10 +151,8 @@ def company_counts_stream(deliveries: DataFrame, report_root: str, checkpoint: s
 
 def deliveries_per_day_stream(deliveries: DataFrame, report_root: str, checkpoint: str) -> StreamingQuery:
     """Files and records per UTC delivery day; late files still count in their own day."""
-    recs = split_csv_records(F.col("content"))
     per_file = deliveries.select(
-        utc_date("delivered_at").alias("delivery_day"),
-        F.greatest(F.size(recs) - 1, F.lit(0)).cast("bigint").alias("records"),
+        utc_date("delivered_at").alias("delivery_day"), count_csv_records("content")["records"].alias("records")
     )
     report = per_file.groupBy("delivery_day").agg(
         F.count(F.lit(1)).alias("files"), F.sum("records").cast("bigint").alias("records")
