@@ -21,11 +21,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
-from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,31 +34,50 @@ from reelhouse.session import RunTables
 LENGTH = 100
 GRAM = 32
 REACH = LENGTH - GRAM  # a window that marks a string starts at most so far before it
+PART = 1 << 18  # positions worked on at a time
+PLACE = np.uint64((1 << 20) - 1)
 MANY = 500  # different surroundings of one mark that a suffix array takes
 SORTED_AT_ONCE = 100_000  # symbols
 STRETCH = "key long, version int, start int, end int"
 
 
-def marked_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where each window's leftmost string of least hash starts, and those hashes."""
+def _hashes(text: bytes) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from each position on."""
+    data, found = np.frombuffer(text, np.uint8), np.empty(len(text) - GRAM + 1, np.uint64)
+    for first in range(0, len(found), PART):
+        own = data[first : first + PART + GRAM - 1].astype(np.uint64) + np.uint64(1)
+        factor, size = 0x9E3779B97F4A7C15, 1
+        while size < GRAM:  # the hash of twice as long a string from those of its halves
+            own = own[:-size] * np.uint64(factor) + own[size:]
+            factor, size = factor * factor % 2**64, 2 * size
+        own = (own ^ (own >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        found[first : first + PART] = own ^ (own >> np.uint64(32))
+    return found
+
+
+def marked_places(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each window's leftmost string of least hash starts, those hashes, and a hash of what surrounds each."""
     if len(text) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    least = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
-    factor, size = 0x9E3779B97F4A7C15, 1
-    while size < GRAM:  # the hash of twice as long a string from those of its halves
-        least = least[:-size] * np.uint64(factor) + least[size:]
-        factor, size = factor * factor % 2**64, 2 * size
-    least = (least ^ (least >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    least ^= least >> np.uint64(32)
-    marks, place, size = least, np.arange(len(least)), 1
-    while size < REACH + 1:
-        step = min(size, REACH + 1 - size)
-        later = least[step:] < least[:-step]
-        place = np.where(later, place[step:], place[:-step])
-        least = np.where(later, least[step:], least[:-step])
-        size += step
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    hashes, chosen = _hashes(text), []
+    for first in range(0, len(text) - LENGTH + 1, PART):
+        # The place goes into the lowest bits, so one minimum finds both; equal hashes leave it to the leftmost.
+        own = hashes[first : first + PART + REACH]
+        least, size = (own & ~PLACE) | np.arange(len(own), dtype=np.uint64), 1
+        while size < REACH + 1:
+            step = min(size, REACH + 1 - size)
+            least = np.minimum(least[step:], least[:-step])
+            size += step
+        chosen.append((least & PLACE).astype(np.int64) + first)
+    place = np.concatenate(chosen)
     place = place[np.flatnonzero(np.diff(place, prepend=-1))]
-    return place, marks[place]
+    # Strings that together cover the surroundings; at a text's ends these are shorter, which counts, too.
+    before, after = np.minimum(place, REACH), np.minimum(len(text) - place, LENGTH)
+    around = (before * LENGTH + after).astype(np.uint64)
+    for offset in (*range(-REACH, REACH, GRAM), REACH):
+        at = place + np.clip(offset, -before, after - GRAM)
+        around = (around ^ (around >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[at]
+    return place, hashes[place], around
 
 
 def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,21 +85,12 @@ def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for part in portions(batch["text"].tolist()):
             rows = batch.iloc[part]
-            texts = [text.encode() for text in rows["text"]]
-            found = [marked_places(text) for text in texts]
-            columns = {"mark": np.concatenate([marks for _, marks in found]).view(np.int64)}
+            places, marks, around = zip(*(marked_places(text.encode()) for text in rows["text"]))
+            columns = {"mark": np.concatenate(marks).view(np.int64)}
             if "key" in batch:
-                times = [len(places) for places, _ in found]
-                columns["around"] = np.array(
-                    [
-                        xxhash.xxh64_intdigest(text[max(at - REACH, 0) : at + LENGTH])
-                        for text, (places, _) in zip(texts, found)
-                        for at in places.tolist()
-                    ],
-                    np.uint64,
-                ).view(np.int64)
-                columns |= {name: np.repeat(rows[name].to_numpy(), times) for name in ("key", "version")}
-                columns["at"] = np.concatenate([places for places, _ in found])
+                columns["around"] = np.concatenate(around).view(np.int64)
+                columns |= {name: np.repeat(rows[name].to_numpy(), [len(own) for own in places]) for name in ("key", "version")}
+                columns["at"] = np.concatenate(places)
             yield pd.DataFrame(columns)
 
 
@@ -102,9 +110,11 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _longest_shared(strings: list[bytes]) -> list[int]:
     """For each string, the length of the longest prefix that it has in common with another."""
-    longest = [0] * len(strings)
+    longest, numbers = [0] * len(strings), [int.from_bytes(string, "little") for string in strings]
     for i, j in pairwise(sorted(range(len(strings)), key=strings.__getitem__)):
-        common = len(commonprefix((strings[i], strings[j])))
+        common, differing = min(len(strings[i]), len(strings[j])), numbers[i] ^ numbers[j]
+        if differing:  # its lowest bit lies in the first byte that differs
+            common = min(common, ((differing & -differing).bit_length() - 1) // 8)
         longest[i], longest[j] = max(longest[i], common), common
     return longest
 
@@ -135,30 +145,42 @@ class _Windows:
                 self.n_symbols += len(left) + len(right) + 2
         self.n_marks += 1
 
-    def repeated(self) -> Iterator[tuple[int, int, int, int]]:
-        """Windows that are equal to one at an earlier place."""
+    def repeated(self) -> list[tuple[int, int, int, int]]:
+        """Stretches of windows that are equal to one at an earlier place."""
         # Separators come first in the alphabet, then bytes, then marked strings.  Every separator and
         # every mark has its own symbol, so what is shared lies within strings of one mark.
         bytes_from = len(self.strings)
         marks_from = bytes_from + 256
-        symbols, owner, base = [], [], []
+        symbols, sizes = [], []
         for number, (mark, left, right) in enumerate(self.strings):
-            base.append(len(symbols))
             symbols += [bytes_from + byte for byte in left]
             symbols.append(marks_from + mark)
             symbols += [bytes_from + byte for byte in right]
             symbols.append(number)
-            owner += [number] * (len(symbols) - base[-1])
+            sizes.append(len(left) + len(right) + 2)
         order = suffix_array(symbols)
-        equal: list[tuple[int, int, int]] = []
-        for i, length in [*zip(order, common_prefixes(symbols, order)), (0, 0)]:
-            if length <= REACH:  # a window is a marked string and REACH more bytes
-                first = min(equal, default=None)
-                yield from ((*place, place[2] + LENGTH) for place in equal if place != first)
-                equal = []
-            if owner:
-                key, version, start = self.places[owner[i]]
-                equal.append((key, version, start + i - base[owner[i]]))
+        # A window is a marked string and REACH more bytes; equal ones follow one another.
+        follows = np.array(common_prefixes(symbols, order), dtype=np.int64) > REACH
+        equal = follows | np.append(follows[1:], False)
+        at, group = np.array(order, dtype=np.int64)[equal], np.cumsum(~follows)[equal]
+        if not len(at):
+            return []
+        owner, base = np.repeat(np.arange(len(sizes)), sizes)[at], np.cumsum(sizes) - sizes
+        places = np.array(self.places, dtype=np.int64)[owner]
+        places[:, 2] += at - base[owner]
+        order = np.lexsort((*places.T[::-1], group))
+        places, group = places[order], group[order]
+        first = np.flatnonzero(np.diff(group, prepend=-1))
+        earliest = np.repeat(first, np.diff(np.append(first, len(group))))
+        later = places[(places != places[earliest]).any(axis=1)]
+        later = later[np.lexsort(later.T[::-1])]
+        if not len(later):
+            return []
+        # Neighbouring windows of a text make up one stretch.
+        apart = np.append(True, (later[1:, :2] != later[:-1, :2]).any(axis=1) | (later[1:, 2] > later[:-1, 2] + LENGTH))
+        starts = np.flatnonzero(apart)
+        ends = later[np.append(starts[1:], len(later)) - 1, 2] + LENGTH
+        return [(*place, end) for place, end in zip(later[starts].tolist(), ends.tolist())]
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
