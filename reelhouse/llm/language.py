@@ -125,9 +125,9 @@ def learn_languages(
     rows = labelled.select(key, F.col(text).alias("text"), F.col(lang).alias("lang")).dropna().where(F.length("text") <= longest)
     pick = Window.partitionBy("lang").orderBy(F.xxhash64(key), key)
     # Keys are picked first, so that no texts but the sample's leave their partition.
-    picked = rows.select(key, "lang").distinct().withColumn("pick", F.row_number().over(pick)).where(F.col("pick") <= per_language)
+    picked = rows.select(key, "lang").withColumn("pick", F.row_number().over(pick)).where(F.col("pick") <= per_language)
     sample = (
-        rows.join(F.broadcast(picked.select(key, "lang")), [key, "lang"])
+        rows.join(F.broadcast(picked.select(key, "lang").distinct()), [key, "lang"])
         .groupBy(key, "lang").agg(F.min("text").alias("text"))
         .select("text", "lang")
         .toPandas()
@@ -147,7 +147,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch.tolist()
-            parts = [model.predict(texts[part]) for part in portions(texts)]
+            # Small portions: Python workers keep what they once took, beside the JVM of later stages.
+            parts = [model.predict(texts[part]) for part in portions(texts, 600_000)]
             yield pd.concat(parts, ignore_index=True)
 
     return label.asNondeterministic()(text)  # keeps Spark from labelling twice
