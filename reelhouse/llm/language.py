@@ -146,9 +146,11 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     @F.pandas_udf("lang_pred string, score double, certainty double")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch.tolist()
+            # Texts of like length go together, since all of a portion are worked on for as long as its longest.
+            batch = batch.reset_index(drop=True)
+            texts = batch.iloc[np.argsort(batch.str.len().fillna(0), kind="stable")]
             # Small portions: Python workers keep what they once took, beside the JVM of later stages.
-            parts = [model.predict(texts[part]) for part in portions(texts, 600_000)]
-            yield pd.concat(parts, ignore_index=True)
+            parts = [model.predict(texts.iloc[part].tolist()) for part in portions(texts.tolist(), 600_000)]
+            yield pd.concat(parts).set_axis(texts.index).sort_index()
 
     return label.asNondeterministic()(text)  # keeps Spark from labelling twice
