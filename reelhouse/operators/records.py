@@ -20,42 +20,31 @@ def conflicting_records(raw: DataFrame, columns=RAW_COLUMNS, id_col: str = "id")
     """Film ids carried by rows whose cells differ, with the columns that disagree.
 
     The id is the id cell read as a lenient int; rows without one are ignored.
-    Ids whose rows are all alike are ruled out first by hashes of their cells, so
-    that only the other ids' cells are shuffled.  Then exact copies collapse (one row
-    per id and content) and each id gathers its versions: a column disagrees when its
-    values are not all equal, NULL counting as a value.
+    Cells are shuffled as 64-bit hashes and versions told apart by a SHA-256 of the whole
+    row, so long texts stay where they are read.  Exact copies collapse before the shuffle
+    (one row per id and content); a column disagrees when its hashes are not all equal,
+    NULL counting as a value.
     """
-    rows = raw.withColumn("__id", lenient_integer(id_col, "int")).where(F.col("__id").isNotNull())
-    content = F.sha2(F.to_json(F.struct(*columns)), 256)
-    unlike = (
-        rows.select("__id", content.alias("__content"))
-        .groupBy("__id")
-        .agg(F.min("__content").alias("__least"), F.max("__content").alias("__most"))
-        .where("__least < __most")
-    )
+    numbered = dict(enumerate(sorted(columns)))
     versions = (
-        rows.join(unlike.select("__id"), "__id", "left_semi")
-        .groupBy("__id", *columns)
-        .agg(F.count(F.lit(1)).alias("__copies"))
-    )
-    per_col = []
-    for c in columns:
-        per_col += [
-            F.min(c).alias(f"__min_{c}"),
-            F.max(c).alias(f"__max_{c}"),
-            F.count_if(F.col(c).isNull()).alias(f"__nulls_{c}"),
-        ]
-    per_id = versions.groupBy("__id").agg(
-        F.sum("__copies").alias("row_count"), F.count(F.lit(1)).alias("versions"), *per_col
+        raw.select(
+            lenient_integer(id_col, "int").alias("id"),
+            F.sha2(F.to_json(F.struct(*columns)), 256).alias("content"),
+            *[F.xxhash64(F.col(c).isNull(), c).alias(f"cell_{n}") for n, c in numbered.items()],
+        )
+        .where(F.col("id").isNotNull())
+        .groupBy("id", "content")
+        .agg(F.count(F.lit(1)).alias("copies"), *[F.min(f"cell_{n}").alias(f"cell_{n}") for n in numbered])
     )
-
-    def differs(c: str):
-        mixed = (F.col(f"__nulls_{c}") > 0) & F.col(f"__min_{c}").isNotNull()
-        return F.when(mixed | (F.col(f"__min_{c}") != F.col(f"__max_{c}")), F.lit(c))
-
-    names = F.filter(F.array(*[differs(c) for c in sorted(columns)]), lambda x: x.isNotNull())
-    return per_id.where(F.col("versions") >= 2).select(
-        F.col("__id").alias("id"), "row_count", "versions", names.alias("differing_columns")
+    differs = [F.when(F.min(f"cell_{n}") != F.max(f"cell_{n}"), F.lit(c)) for n, c in numbered.items()]
+    return (
+        versions.groupBy("id")
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count(F.lit(1)).alias("versions"),
+            F.array_compact(F.array(*differs)).alias("differing_columns"),
+        )
+        .where(F.col("versions") >= 2)
     )
 
 

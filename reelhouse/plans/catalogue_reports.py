@@ -367,16 +367,16 @@ def duplicate_title_candidates(typed: DataFrame) -> DataFrame:
     return groups.where(F.col("films") >= 2).select("title_key", "release_year", "ids", "films")
 
 
-def approx_movies_by_company(typed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """movies_by_company's groups with a HyperLogLog++ estimate of distinct films.
+def approx_movies_by_company(typed: DataFrame, lg_k: int = 14) -> DataFrame:
+    """movies_by_company's groups with an estimate of distinct films from HyperLogLog sketches.
 
-    The sketch is merged from per-task partial sketches, so a hot company costs a
-    fixed-size register array rather than its set of ids.  A NULL id counts as
-    one more value, as in the exact report.
+    Tasks pass on one sketch per company.  It lists a small company's films and grows to at most
+    ``2 ** lg_k`` registers, with a standard error of about 0.8 % at 14, for a large one.  A NULL id
+    counts as one more value, as in the exact report.
     """
     pairs = flatten_list(surviving_films(typed).select("id", COMPANIES.column), COMPANIES)
     return pairs.groupBy("production_company_name").agg(
-        (F.approx_count_distinct("id", rsd) + F.when(F.count_if(F.col("id").isNull()) > 0, 1).otherwise(0))
+        (F.hll_sketch_estimate(F.hll_sketch_agg("id", F.lit(lg_k))) + F.when(F.count_if(F.col("id").isNull()) > 0, 1).otherwise(0))
         .cast("bigint").alias("approx_count_movies")
     )
 
