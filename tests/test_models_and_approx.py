@@ -6,13 +6,16 @@ from __future__ import annotations
 import json
 import math
 import os
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import jobs
-from reelhouse.catalogue import RAW_SCHEMA
+from reelhouse.catalogue import LIST_SPECS, RAW_SCHEMA
 from reelhouse.operators.components import connected_components, star_edges
+from reelhouse.operators.nested import flatten_genres, flatten_keywords
 from reelhouse.plans import catalogue_reports as cat
 from reelhouse.plans import gold, refresh
 from reelhouse.plans.models import popularity_prediction
@@ -85,6 +88,27 @@ def test_popularity_model_tells_family_films_from_war_films(spark, sf001):
     assert found[1.0].high < 5 < found[9.0].low
 
 
+def test_estimated_keywords_per_genre(spark, sf001):
+    typed = spark.read.parquet(os.path.join(sf001, "film_typed.parquet"))
+    pairs = flatten_keywords(flatten_genres(typed.where("id IS NOT NULL"))).where("genre_name IS NOT NULL AND keyword_name IS NOT NULL")
+    exact = {genre: len({name for _, name in rows}) for genre, rows in groupby(
+        sorted((r.genre_name, r.keyword_name) for r in pairs.select("genre_name", "keyword_name").distinct().collect()), itemgetter(0)
+    )}
+    found = {r.genre_name: r.approx_keywords for r in cat.approx_keywords_per_genre(typed).collect()}
+    assert exact and set(found) == set(exact)
+    assert all(abs(found[genre] - n) <= (0.05 * n if n >= 100 else 5) for genre, n in exact.items())
+
+
+def test_films_without_id_count_as_one_more_in_estimates(spark, sf001):
+    film = spark.read.parquet(os.path.join(sf001, "film_typed.parquet")).limit(1)
+    for spec in LIST_SPECS:
+        film = film.withColumn(spec.column, F.lit('[{"id": 1, "name": "A", "iso_3166_1": "A"}]'))
+    ids = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "id int")
+    typed = film.drop("id").crossJoin(ids)
+    assert [r.approx_count_movies for r in cat.approx_movies_by_company(typed).collect()] == [3]
+    assert [r.approx_count_movies for r in cat.approx_movies_by_company(typed.where("id IS NULL")).collect()] == [1]
+
+
 def test_approx_reports_within_bounds(spark, sf001):
     typed = spark.read.parquet(os.path.join(sf001, "film_typed.parquet"))
     exact = {r[0]: r[1] for r in gold.movies_by_company(typed).collect()}
