@@ -55,12 +55,17 @@ def _hashes(text: bytes) -> np.ndarray:
     return found
 
 
-def marked_places(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each window's leftmost string of least hash starts, those hashes, and a hash of what surrounds each."""
-    if len(text) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    hashes, chosen = _hashes(text), []
-    for first in range(0, len(text) - LENGTH + 1, PART):
+def marked_places(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where each window's leftmost string of least hash starts, as (text's number, place), those hashes, and a hash of what surrounds each."""
+    sizes = np.array([len(text) for text in texts], dtype=np.int64)
+    if not len(sizes) or sizes.max() < LENGTH:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    # Short texts are worked on together, as one; windows that reach from one into the next don't count.
+    hashes, ends, chosen = _hashes(b"".join(texts)), np.cumsum(sizes), []
+    inside = np.ones(ends[-1] - LENGTH + 1, dtype=bool)
+    for end in ends[:-1].tolist():
+        inside[max(end - LENGTH + 1, 0) : end] = False
+    for first in range(0, len(inside), PART):
         # The place goes into the lowest bits, so one minimum finds both; equal hashes leave it to the leftmost.
         own = hashes[first : first + PART + REACH]
         least, size = (own & ~PLACE) | np.arange(len(own), dtype=np.uint64), 1
@@ -68,29 +73,31 @@ def marked_places(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             step = min(size, REACH + 1 - size)
             least = np.minimum(least[step:], least[:-step])
             size += step
-        chosen.append((least & PLACE).astype(np.int64) + first)
+        least = least[inside[first : first + PART]] & PLACE
+        chosen.append(least[np.flatnonzero(np.diff(least, prepend=PLACE))].astype(np.int64) + first)
     place = np.concatenate(chosen)
     place = place[np.flatnonzero(np.diff(place, prepend=-1))]
+    text, firsts = np.searchsorted(ends, place, side="right"), ends - sizes
     # Strings that together cover the surroundings; at a text's ends these are shorter, which counts, too.
-    before, after = np.minimum(place, REACH), np.minimum(len(text) - place, LENGTH)
+    before, after = np.minimum(place - firsts[text], REACH), np.minimum(ends[text] - place, LENGTH)
     around = (before * LENGTH + after).astype(np.uint64)
     for offset in (*range(-REACH, REACH, GRAM), REACH):
         at = place + np.clip(offset, -before, after - GRAM)
         around = (around ^ (around >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[at]
-    return place, hashes[place], around
+    return text, place - firsts[text], hashes[place], around
 
 
 def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The marks of texts; where rows say whose text it is, also their places and a hash of what surrounds them."""
     for batch in batches:
-        for part in portions(batch["text"].tolist()):
+        for part in portions(batch["text"].tolist(), 500_000):
             rows = batch.iloc[part]
-            places, marks, around = zip(*(marked_places(text.encode()) for text in rows["text"]))
-            columns = {"mark": np.concatenate(marks).view(np.int64)}
+            text, places, marks, around = marked_places([text.encode() for text in rows["text"]])
+            columns = {"mark": marks.view(np.int64)}
             if "key" in batch:
-                columns["around"] = np.concatenate(around).view(np.int64)
-                columns |= {name: np.repeat(rows[name].to_numpy(), [len(own) for own in places]) for name in ("key", "version")}
-                columns["at"] = np.concatenate(places)
+                columns["around"] = around.view(np.int64)
+                columns |= {name: rows[name].to_numpy()[text] for name in ("key", "version")}
+                columns["at"] = places
             yield pd.DataFrame(columns)
 
 
@@ -108,79 +115,90 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(rows, columns=["mark", "kinds", "key", "version", "at", "left", "right"])
 
 
-def _longest_shared(strings: list[bytes]) -> list[int]:
-    """For each string, the length of the longest prefix that it has in common with another."""
-    longest, numbers = [0] * len(strings), [int.from_bytes(string, "little") for string in strings]
+def _shared_prefixes(strings: list[bytes]) -> tuple[list[int], set[int]]:
+    """For each string, the length of the longest prefix that it has in common with another; and all lengths after which two part."""
+    longest, parting, numbers = [0] * len(strings), set(), [int.from_bytes(string, "little") for string in strings]
     for i, j in pairwise(sorted(range(len(strings)), key=strings.__getitem__)):
         common, differing = min(len(strings[i]), len(strings[j])), numbers[i] ^ numbers[j]
         if differing:  # its lowest bit lies in the first byte that differs
             common = min(common, ((differing & -differing).bit_length() - 1) // 8)
         longest[i], longest[j] = max(longest[i], common), common
-    return longest
+        parting.add(common)
+    return longest, parting
+
+
+def _pieces(string: bytes, cuts: list[int]) -> list[bytes]:
+    edges = [0, *(cut for cut in cuts if 0 < cut < len(string)), len(string)]
+    return [string[a:b] for a, b in pairwise(edges)] if string else []
 
 
 class _Windows:
-    """Strings around marks, gathered until they are worth sorting."""
+    """Strings around marks, gathered until they are worth sorting.
+
+    A string is a row of pieces, each of them one symbol: cut wherever two strings of the mark part, so
+    that they share a piece wholly or not at all.  What is left of the mark is cut as well where a window
+    that starts there ends in another piece.  So all windows that start in a piece repeat, or none does.
+    """
 
     def __init__(self) -> None:
-        self.strings: list[tuple[int, bytes, bytes]] = []  # number of the mark, left and right of it
-        self.places: list[tuple[int, int, int]] = []  # key, version and start
-        self.n_marks = self.n_symbols = 0
+        self.symbols: list[int] = []
+        self.sizes: list[int] = []  # bytes that each symbol stands for
+        self.lengths: list[int] = []  # symbols of each string
+        self.places: list[tuple[int, int, int, int]] = []  # key, version, start and mark of each string
+        self.numbers: dict[bytes, int] = {}  # the pieces' symbols; marks and ends of strings have negative ones
 
     def add(self, group: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
         """Take the different surroundings of one mark; stretches that are equal once cut to what is shared come back."""
-        lefts = _longest_shared([row.left[::-1] for row in group])
-        rights = _longest_shared([row.right for row in group])
-        alike: dict[tuple[bytes, bytes], list[tuple[int, int, int]]] = {}
+        lefts, left_cuts = _shared_prefixes([row.left[::-1] for row in group])
+        rights, right_cuts = _shared_prefixes([row.right for row in group])
+        alike: dict[tuple[bytes, bytes], list[tuple[int, int, int, int]]] = {}
         for row, left, right in zip(group, lefts, rights):
             if left + right >= REACH:  # else no whole window is shared
                 cut = row.left[len(row.left) - left :], row.right[:right]
-                alike.setdefault(cut, []).append((row.key, row.version, row.at - left))
+                alike.setdefault(cut, []).append((row.key, row.version, row.at - left, row.at))
+        cuts = sorted(left_cuts.union(REACH - 1 - cut for cut in (0, *right_cuts))), sorted(right_cuts)
+        mark = -1 - len(self.symbols)
         for (left, right), places in alike.items():
             first = min(places)
-            yield from ((*place, place[2] + len(left) + GRAM + len(right)) for place in places if place != first)
+            yield from ((*place[:3], place[3] + GRAM + len(right)) for place in places if place != first)
             if len(alike) > 1:
-                self.strings.append((self.n_marks, left, right))
+                before, after = _pieces(left[::-1], cuts[0])[::-1], _pieces(right, cuts[1])
+                own = [self.numbers.setdefault(piece, len(self.numbers)) for piece in (*before, *after)]
+                own.insert(len(before), mark)
+                self.symbols += own
+                self.symbols.append(-1 - len(self.symbols))  # no other symbol has this number
+                self.sizes += [*map(len, before), GRAM, *map(len, after), 0]
+                self.lengths.append(len(own) + 1)
                 self.places.append(first)
-                self.n_symbols += len(left) + len(right) + 2
-        self.n_marks += 1
 
     def repeated(self) -> list[tuple[int, int, int, int]]:
         """Stretches of windows that are equal to one at an earlier place."""
-        # Separators come first in the alphabet, then bytes, then marked strings.  Every separator and
-        # every mark has its own symbol, so what is shared lies within strings of one mark.
-        bytes_from = len(self.strings)
-        marks_from = bytes_from + 256
-        symbols, sizes = [], []
-        for number, (mark, left, right) in enumerate(self.strings):
-            symbols += [bytes_from + byte for byte in left]
-            symbols.append(marks_from + mark)
-            symbols += [bytes_from + byte for byte in right]
-            symbols.append(number)
-            sizes.append(len(left) + len(right) + 2)
-        order = suffix_array(symbols)
-        # A window is a marked string and REACH more bytes; equal ones follow one another.
-        follows = np.array(common_prefixes(symbols, order), dtype=np.int64) > REACH
+        order = suffix_array(self.symbols)
+        shared, at = np.array(common_prefixes(self.symbols, order), dtype=np.int64), np.array(order, dtype=np.int64)
+        ends = np.append(0, np.cumsum(np.array(self.sizes, dtype=np.int64)))
+        # Suffixes that begin with equal windows follow one another.
+        follows = ends[at + shared] - ends[at] >= LENGTH
         equal = follows | np.append(follows[1:], False)
-        at, group = np.array(order, dtype=np.int64)[equal], np.cumsum(~follows)[equal]
+        at, group = at[equal], np.cumsum(~follows)[equal]
         if not len(at):
             return []
-        owner, base = np.repeat(np.arange(len(sizes)), sizes)[at], np.cumsum(sizes) - sizes
-        places = np.array(self.places, dtype=np.int64)[owner]
-        places[:, 2] += at - base[owner]
+        lengths = np.array(self.lengths)
+        string, base = np.repeat(np.arange(len(lengths)), lengths)[at], ends[np.cumsum(lengths) - lengths]
+        places = np.array(self.places, dtype=np.int64)[string]
+        places[:, 2] += ends[at] - base[string]
+        # The last window of a piece starts at its last byte, that of a mark at its first.
+        places[:, 3] = np.minimum(places[:, 2] + ends[at + 1] - ends[at] - 1, places[:, 3]) + LENGTH
         order = np.lexsort((*places.T[::-1], group))
         places, group = places[order], group[order]
-        first = np.flatnonzero(np.diff(group, prepend=-1))
-        earliest = np.repeat(first, np.diff(np.append(first, len(group))))
-        later = places[(places != places[earliest]).any(axis=1)]
+        later = places[np.diff(group, prepend=-1) == 0]
         later = later[np.lexsort(later.T[::-1])]
         if not len(later):
             return []
-        # Neighbouring windows of a text make up one stretch.
-        apart = np.append(True, (later[1:, :2] != later[:-1, :2]).any(axis=1) | (later[1:, 2] > later[:-1, 2] + LENGTH))
+        # Neighbouring stretches of a text make up one.
+        apart = np.append(True, (later[1:, :2] != later[:-1, :2]).any(axis=1) | (later[1:, 2] > later[:-1, 3]))
         starts = np.flatnonzero(apart)
-        ends = later[np.append(starts[1:], len(later)) - 1, 2] + LENGTH
-        return [(*place, end) for place, end in zip(later[starts].tolist(), ends.tolist())]
+        last = np.maximum.reduceat(later[:, 3], starts)
+        return [(*place, end) for place, end in zip(later[starts, :3].tolist(), last.tolist())]
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -191,7 +209,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if group and group[0].mark != row.mark:
                 found += windows.add(group)
                 group = []
-                if windows.n_symbols > SORTED_AT_ONCE:
+                if len(windows.symbols) > SORTED_AT_ONCE:
                     found += windows.repeated()
                     windows = _Windows()
             group.append(row)
