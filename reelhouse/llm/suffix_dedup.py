@@ -250,16 +250,17 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
     ``documents`` has ``key``, ``version`` and ``text``, none of them null.  What each step finds is stored
     by text, and the tables behind it are dropped, so that few of them take up space at a time.
     """
+    # The hashed side of each join holds a key once, so however often one stands on the other side, it stays even.
     tables = RunTables(documents.sparkSession, "byte-dedup")
     shared = documents.select("text").mapInPandas(_marks, "mark long").groupBy("mark").count().where("count > 1")
     marks = documents.select("key", "version", "text").mapInPandas(
         _marks, "mark long, around long, key long, version int, at int"
     )
     # Stored before they are joined again: then adaptive execution can split a frequent mark.
-    hits = tables.store("marks", marks.join(shared, "mark", "left_semi"))
+    hits = tables.store("marks", marks.join(shared.hint("shuffle_hash"), "mark", "left_semi"))
     place = F.struct("key", "version", "at")
     first = tables.store("firsts", hits.groupBy("mark", "around").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")))
-    same = hits.join(first.where("times > 1").select("mark", "around", "first"), ["mark", "around"]).where(place > F.col("first")).select(
+    same = hits.join(first.where("times > 1").select("mark", "around", "first").hint("shuffle_hash"), ["mark", "around"]).where(place > F.col("first")).select(
         "key", "version", F.greatest(F.col("at") - REACH, F.lit(0)).alias("start"), (F.col("at") + LENGTH).alias("end")
     )
     same = tables.store("same", _by_text(same))
@@ -267,13 +268,13 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
 
     several = first.groupBy("mark").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     unlike = (
-        first.join(several, "mark")
+        first.join(several.hint("shuffle_hash"), "mark")
         .groupBy("first.key", "first.version")
         .agg(F.collect_list(F.struct("first.at", "mark", "kinds")).alias("places"))
     )
     strings = tables.store(
         "surroundings",
-        documents.join(unlike, ["key", "version"])
+        documents.join(unlike.hint("shuffle_hash"), ["key", "version"])
         .select("key", "version", "text", "places")
         .mapInPandas(_surroundings, "mark long, kinds long, key long, version int, at int, left binary, right binary"),
     )
@@ -314,5 +315,5 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
             result.append((len(data), removed, b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))))
         return pd.DataFrame(result, columns=["n_bytes", "removed", "kept"])
 
-    left = rows.join(found, ["key", "version"], "left").select("key", remove.asNondeterministic()("text", "stretches").alias("r"))
+    left = rows.join(found.hint("shuffle_hash"), ["key", "version"], "left").select("key", remove.asNondeterministic()("text", "stretches").alias("r"))
     return left.select(F.col("key").alias(key), "r.*")
