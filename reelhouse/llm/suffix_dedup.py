@@ -35,6 +35,9 @@ LENGTH = 100
 GRAM = 32
 REACH = LENGTH - GRAM  # a window that marks a string starts at most so far before it
 PART = 1 << 18  # positions worked on at a time
+TEXTS_AT_ONCE = 500_000  # characters
+MARKS_HELD = 2_000_000
+BLOCK = 50_000_000  # bytes of text whose marks one task compares
 PLACE = np.uint64((1 << 20) - 1)
 MANY = 500  # different surroundings of one mark that a suffix array takes
 SORTED_AT_ONCE = 100_000  # symbols
@@ -88,17 +91,52 @@ def marked_places(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The marks of texts; where rows say whose text it is, also their places and a hash of what surrounds them."""
+    """The marks of texts, where they stand and a hash of what surrounds them."""
     for batch in batches:
-        for part in portions(batch["text"].tolist(), 500_000):
+        for part in portions(batch["text"].tolist(), TEXTS_AT_ONCE):
             rows = batch.iloc[part]
             text, places, marks, around = marked_places([text.encode() for text in rows["text"]])
-            columns = {"mark": marks.view(np.int64)}
-            if "key" in batch:
-                columns["around"] = around.view(np.int64)
-                columns |= {name: rows[name].to_numpy()[text] for name in ("key", "version")}
-                columns["at"] = places
-            yield pd.DataFrame(columns)
+            owners = {name: rows[name].to_numpy()[text] for name in ("key", "version")}
+            yield pd.DataFrame({"mark": marks.view(np.int64), "around": around.view(np.int64), **owners, "at": places})
+
+
+def _at_most_twice(marks: list[np.ndarray]) -> np.ndarray:
+    """All marks in ascending order, without third and further copies."""
+    ordered = np.sort(np.concatenate(marks))
+    return ordered[np.append([True, True], ordered[2:] != ordered[:-2])[: len(ordered)]]
+
+
+def _repeated_marks(texts: DataFrame) -> DataFrame:
+    """(mark): those that stand in more than one place.
+
+    They are shuffled in blocks, arrays of marks in one cell, which is far less work than a row for each.  The number
+    of blocks grows with the texts, so that each stays small; a frequent mark counts twice per array at most.
+    """
+    blocks = 16 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK
+
+    def cells(marks: list[np.ndarray]) -> pd.DataFrame:
+        own = _at_most_twice(marks)
+        block = (own % np.uint64(blocks)).astype(np.int64)
+        order = np.argsort(block, kind="stable")
+        numbers, starts = np.unique(block[order], return_index=True)
+        return pd.DataFrame({"block": numbers, "marks": [part.tobytes() for part in np.split(own[order], starts)[1:]]})
+
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            for part in portions(batch["text"].tolist(), TEXTS_AT_ONCE):
+                held.append(marked_places([text.encode() for text in batch["text"].iloc[part]])[2])
+                if sum(map(len, held)) > MARKS_HELD:
+                    yield cells(held)
+                    held = []
+        if held:
+            yield cells(held)
+
+    def repeated(block: pd.DataFrame) -> pd.DataFrame:
+        marks = _at_most_twice([np.frombuffer(cell, np.uint64) for cell in block["marks"]])
+        return pd.DataFrame({"mark": marks[1:][marks[1:] == marks[:-1]].view(np.int64)})
+
+    return texts.mapInPandas(gather, "block long, marks binary").groupBy("block").applyInPandas(repeated, "mark long")
 
 
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -252,7 +290,7 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
     """
     # The hashed side of each join holds a key once, so however often one stands on the other side, it stays even.
     tables = RunTables(documents.sparkSession, "byte-dedup")
-    shared = documents.select("text").mapInPandas(_marks, "mark long").groupBy("mark").count().where("count > 1")
+    shared = _repeated_marks(documents.select("text"))
     marks = documents.select("key", "version", "text").mapInPandas(
         _marks, "mark long, around long, key long, version int, at int"
     )
