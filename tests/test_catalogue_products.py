@@ -9,8 +9,10 @@ import itertools
 import json
 import os
 import random
+import threading
 from collections import Counter, defaultdict
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -141,6 +143,27 @@ def test_similar_films_match_all_pairs(spark, frequent):
     assert sorted(map(tuple, keywords.similar_films(_films(spark, sets), frequent=frequent).collect())) == want
 
 
+def test_similar_films_are_found_in_time_where_all_keywords_are_frequent(spark):
+    rng = np.random.default_rng(3)
+    words = np.argsort(rng.random((30_000, 60)), axis=1)[:, :6]
+    holds = np.zeros((30_000, 60), dtype=np.int64)
+    np.put_along_axis(holds, words, 1, axis=1)
+    films = _films(spark, {i: {f"k{word}" for word in own} for i, own in enumerate(words.tolist())})
+    limit = threading.Timer(200, spark.sparkContext.cancelAllJobs)  # comparing all that share a keyword takes far longer
+    limit.start()
+    try:
+        got = keywords.similar_films(films).where("id % 1000 = 0").orderBy("id", "rank").collect()
+    finally:
+        limit.cancel()
+    want = []
+    for film in range(0, 30_000, 1000):
+        shared = holds @ holds[film]
+        similarity = shared / (12 - shared)
+        similarity[film] = -1
+        want += [(film, rank, other, similarity[other]) for rank, other in enumerate(np.argsort(-similarity, kind="stable")[:5].tolist(), 1)]
+    assert [tuple(row) for row in got if row.id < 30_000] == want
+
+
 def test_keyword_associations_match_all_groups(spark):
     random.seed(2)
     sets = {i: {random.choice("abcdefgh") for _ in range(random.randint(1, 5))} for i in range(210)}
