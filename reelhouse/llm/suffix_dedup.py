@@ -11,8 +11,7 @@ document of smaller key, or before it in the same document.
     down to what another place has in common with it.  A suffix array over what is then
     still different, with the marked string as one symbol, brings equal windows together,
     and all but the first are repeats.  Marks with very many different surroundings, as in
-    a line that is common to unlike texts, are compared window by window instead, spread
-    over all tasks.
+    a line that is common to unlike texts, are first divided by what stands next to them.
 
 Tasks hold one batch of texts, or the surroundings of a batch of marks.
 """
@@ -259,23 +258,46 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(found, columns=["key", "version", "start", "end"])
 
 
-def _compare_each_window(strings: DataFrame, tables: RunTables) -> DataFrame:
-    """The same for marks with too many surroundings for one task: every window is a row."""
-    windows = tables.store(
-        "windows",
-        strings.withColumn("before", F.explode(F.expr("sequence(0, length(left))")))
-        .where(F.length("right") >= REACH - F.col("before"))
-        .select(
-            "mark",
-            "before",
-            F.expr(f"concat(substring(left, length(left) - before + 1, before), substring(right, 1, {REACH} - before))").alias("rest"),
-            F.struct("key", "version", (F.col("at") - F.col("before")).alias("start")).alias("place"),
-        ),
-    )
-    window = ["mark", "before", "rest"]
-    earliest = windows.groupBy(window).agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    later = windows.join(earliest, window).where("place > first").select("place.*")
-    return later.withColumn("end", F.col("start") + LENGTH)
+def _divide(strings: DataFrame, tables: RunTables) -> tuple[DataFrame, DataFrame | None]:
+    """Surroundings in groups of at most ``MANY``, and repeated stretches that were found on the way.
+
+    The windows around a mark are halved by how many of their bytes stand before it.  All windows of one half have some
+    bytes next to the mark in common, so only strings that agree in these can share a window.  They make up a group, in
+    which each string is cut down to what the half's windows cover.  Those that are equal then are repeats of the first,
+    and those that are alone in their group are none.  Groups that are still too large are halved again, down to
+    a single window, where all strings of a group are equal.
+    """
+    columns, place = ["mark", "key", "version", "at", "left", "right"], F.struct("key", "version", "at")
+    small, found, step = strings.where(F.col("kinds") <= MANY).select(columns), None, 0
+    large = strings.where(F.col("kinds") > MANY).select(*columns, F.lit(0).alias("low"), F.lit(REACH).alias("high"))
+    while not large.isEmpty():
+        step += 1
+        middle = F.expr("int((low + high) div 2)")
+        halves = F.array(F.struct("low", middle.alias("high")), F.struct((middle + 1).alias("low"), "high"))
+        halves = (
+            large.select(*columns, F.inline(halves))
+            .where(f"length(left) >= low AND length(right) >= {REACH} - high AND length(left) + length(right) >= {REACH}")
+            .withColumn("mark", F.expr(f"xxhash64(mark, low, high, substring(left, length(left) - low + 1, low), substring(right, 1, {REACH} - high))"))
+            .withColumn("left", F.expr("substring(left, greatest(length(left) - high, 0) + 1, high)"))
+            .withColumn("right", F.expr(f"substring(right, 1, {REACH} - low)"))
+            .withColumn("around", F.xxhash64("left", "right"))
+        )
+        several = halves.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
+        halves = tables.store(f"halves-{step}", halves.join(several.hint("shuffle_hash"), "mark", "left_semi"))
+        first = tables.store(f"firsts-{step}", halves.groupBy("mark", "around").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")))
+        again = halves.join(first.where("times > 1").hint("shuffle_hash"), ["mark", "around"]).where(place > F.col("first")).select(
+            "key", "version", (F.col("at") - F.length("left")).alias("start"), (F.col("at") + GRAM + F.length("right")).alias("end")
+        )
+        again = tables.store(f"again-{step}", _by_text(again))
+        found = again if found is None else found.unionByName(again)
+        kinds = first.groupBy("mark").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+        left = halves.join(first.select("mark", "around", "first").hint("shuffle_hash"), ["mark", "around"]).where(place == F.col("first"))
+        left = tables.store(f"groups-{step}", left.join(kinds.hint("shuffle_hash"), "mark").select(*columns, "low", "high", "kinds"))
+        tables.drop(f"halves-{step}")
+        tables.drop(f"firsts-{step}")
+        small = small.unionByName(left.where(F.col("kinds") <= MANY).select(columns))
+        large = left.where(F.col("kinds") > MANY).drop("kinds")
+    return small, found
 
 
 def _by_text(stretches: DataFrame) -> DataFrame:
@@ -317,12 +339,12 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
         .mapInPandas(_surroundings, "mark long, kinds long, key long, version int, at int, left binary, right binary"),
     )
     tables.drop("firsts")
-    few = strings.where(F.col("kinds") <= MANY).drop("kinds").repartition("mark").sortWithinPartitions("mark")
-    alike = tables.store("sorted", _by_text(few.mapInPandas(_compare, STRETCH)))
-    often = tables.store("compared", _by_text(_compare_each_window(strings.where(F.col("kinds") > MANY), tables)))
-    tables.drop("windows")
+    few, again = _divide(strings, tables)
+    alike = tables.store("sorted", _by_text(few.repartition("mark").sortWithinPartitions("mark").mapInPandas(_compare, STRETCH)))
     tables.drop("surroundings")
-    found = same.unionByName(alike).unionByName(often)
+    found = same.unionByName(alike)
+    if again is not None:
+        found = found.unionByName(again)
     return found.groupBy("key", "version").agg(F.flatten(F.collect_list("stretches")).alias("stretches"))
 
 

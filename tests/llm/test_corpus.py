@@ -47,6 +47,25 @@ def test_repeated_bytes_match_brute_force(spark, monkeypatch, many):
     assert got == want
 
 
+def test_frequent_string_in_unlike_texts_costs_no_row_per_window(spark, monkeypatch):
+    rows_of = {}
+
+    class Counting(suffix_dedup.RunTables):
+        def store(self, name, df):
+            table = super().store(name, df)
+            rows_of[name] = table.count()
+            return table
+
+    monkeypatch.setattr(suffix_dedup, "MANY", 50)
+    monkeypatch.setattr(suffix_dedup, "RunTables", Counting)
+    random.seed(6)
+    letters = ["".join(random.choices("abcdefghijklmnop", k=100)) for _ in range(801)]  # made up for this test
+    rows = [(i, letters[i] + letters[-1][:60] + letters[400 + i]) for i in range(400)]
+    assert all(not r.removed for r in suffix_dedup.without_repeats(_documents(spark, rows)).collect())
+    assert rows_of["surroundings"] >= 100
+    assert max(rows_of.values()) <= 2 * rows_of["marks"]
+
+
 def test_repeated_lines_match_brute_force(spark):
     random.seed(3)
     lines = ["a" * 30, "b" * 30, "é" * 60, "c" * 49, "d" * 50, "short", "x", "y", ""]
