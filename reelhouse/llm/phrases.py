@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,8 +46,8 @@ class PhraseTrie:
 
     def __init__(self, n_words: int):
         self.n_words = n_words
-        self.base = np.zeros(n_words + 1, dtype=np.int64)
-        self.parent = np.zeros(2 * n_words + 2, dtype=np.int64)  # of each place; -1 for a single word
+        self.base = np.zeros(n_words + 1, dtype=np.int32)
+        self.parent = np.zeros(2 * n_words + 2, dtype=np.int32)  # of each place; -1 for a single word
         self.parent[1 : n_words + 1] = -1
 
     def step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -78,14 +78,14 @@ class PhraseTrie:
         single = np.flatnonzero(sizes == 1)
         taken = np.append(taken, np.zeros(len(single), dtype=bool))
         bases[single] = np.flatnonzero(~taken)[: len(single)] - words[starts[single]]
-        base, parent = np.zeros(len(taken), dtype=np.int64), np.zeros(len(taken) + self.n_words + 1, dtype=np.int64)
+        base, parent = np.zeros(len(taken), dtype=np.int32), np.zeros(len(taken) + self.n_words + 1, dtype=np.int32)
         base[:first], base[parents] = self.base, bases
         parent[:first] = self.parent[:first]
         parent[np.repeat(bases, sizes) + words] = states
         self.base, self.parent = base, parent
 
 
-def _count_words(batches: Iterator[pa.RecordBatch], most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch], most: int = 500_000) -> Iterator[pa.RecordBatch]:
     """(lang, phrase, n) of single words, and of all words together with a null phrase."""
 
     def rows() -> Iterator[pa.RecordBatch]:
@@ -105,6 +105,29 @@ def _count_words(batches: Iterator[pa.RecordBatch], most: int = 2_000_000) -> It
     yield from rows()
 
 
+class WordNumbers:
+    """Each language's words with numbers from 1 on.
+
+    They are Arrow arrays, since every task holds them: a dictionary of Python strings takes many times the memory.
+    """
+
+    def __init__(self, words: pa.Table):
+        self.size, self._words = 0, {}
+        for lang in pc.unique(words["lang"]).to_pylist():
+            own = words.filter(pc.equal(words["lang"], lang))["phrase"].combine_chunks().cast(pa.binary())
+            self._words[lang] = self.size + 1, own
+            self.size += len(own)
+
+    def __contains__(self, lang: str) -> bool:
+        return lang in self._words
+
+    def of(self, lang: str, words: pa.Array) -> np.ndarray:
+        """The words' numbers, 0 for those without one."""
+        first, own = self._words[lang]
+        at = pc.index_in(words, value_set=own)
+        return pc.fill_null(pc.add(at, first), 0).to_numpy(zero_copy_only=False).astype(np.int32)
+
+
 def _count_by_shuffling(texts: DataFrame, least: int, longest: int) -> DataFrame:
     """(lang, phrase, words, n) of frequent phrases of two words or more, without a trie."""
 
@@ -146,28 +169,37 @@ def frequent_phrases(
     if words.count() > held:
         return words.unionByName(_count_by_shuffling(texts, least, longest)), totals
 
-    numbers: dict[str, dict[bytes, int]] = defaultdict(dict)
-    n_words = 0
-    for row in words.select("lang", "phrase").toLocalIterator():
-        n_words += 1
-        numbers[row.lang][row.phrase.encode()] = n_words
+    numbers = WordNumbers(words.select("lang", "phrase").toArrow())
+    n_words = numbers.size
     width = n_words + 1
 
     @F.pandas_udf("long")
     def number_of(langs: pd.Series, phrases: pd.Series) -> pd.Series:
-        return langs.combine(phrases, lambda lang, phrase: numbers[lang][phrase.encode()])
+        found = pd.Series(0, index=langs.index)
+        for lang, own in phrases.groupby(langs):
+            found[own.index] = numbers.of(lang, pa.array(own, pa.string()).cast(pa.binary()))
+        return found
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Texts as word numbers, 0 being a rare word or a break."""
         for batch in batches:
             langs, texts = (column.to_pylist() for column in batch.columns)
             for part in portions(texts):
-                found = []
-                for own, text in zip(langs[part], texts[part]):
-                    get = numbers[own].get if own in numbers else {}.get
-                    found += (np.fromiter(map(get, words, repeat(0)), np.int32, len(words)) for words in _words(text))
-                    found.append(np.zeros(1, np.int32))
-                yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(found).tobytes()], pa.binary())], ["words"])
+                by_lang: dict[str, list[str | None]] = defaultdict(list)
+                for lang, text in zip(langs[part], texts[part]):
+                    if lang in numbers:
+                        by_lang[lang].append(text)
+                for lang, own in by_lang.items():
+                    found, held = [], []
+                    for text in own:
+                        for words in _words(text):
+                            held += words
+                            if len(held) > 500_000:
+                                found.append(numbers.of(lang, pa.array(held, pa.binary())))
+                                held = []
+                        held.append(BREAK)
+                    found.append(numbers.of(lang, pa.array(held, pa.binary())))
+                    yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(found).tobytes()], pa.binary())], ["words"])
 
     encoded = stored(texts.mapInArrow(encode, "words binary"), "phrase-texts")
     named = stored(words.withColumn("state", number_of("lang", "phrase")), "phrases")
@@ -213,7 +245,7 @@ def _summed(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes[starts], np.add.reduceat(n[order], starts)
 
 
-def _extensions(trie: PhraseTrie, size: int, blocks: int, most: int = 8_000_000):
+def _extensions(trie: PhraseTrie, size: int, blocks: int, most: int = 2_000_000):
     """Counts the phrases of ``size`` words whose first and last ``size - 1`` words the trie accepts.
 
     Counts come in ``blocks`` by the phrases' codes, each an array in one cell: that is far less work to shuffle than

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import pickle
 import random
 import re
+import tracemalloc
 from collections import Counter
 from html import unescape
 from math import floor, log
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelhouse.llm import html_text, lexical_search, phrases, queries
@@ -122,6 +125,20 @@ def _collocations(rows, least, k):
     return sorted(found)
 
 
+def test_numbers_of_many_words_take_little_memory():
+    names = [f"word{i}" for i in range(100_000)]
+    table = pa.table({"lang": ["en", "de"] * 50_000, "phrase": names})
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    numbers = pickle.loads(pickle.dumps(phrases.WordNumbers(table)))  # as a task gets them
+    taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert taken < 40 * len(names)
+    found = [numbers.of(lang, pa.array([name.encode() for name in names])) for lang in ("en", "de")]
+    assert sorted(np.concatenate(found).tolist()) == [0] * 100_000 + list(range(1, 100_001))
+    assert (found[0][::2] > 0).all() and (found[1][1::2] > 0).all()
+
+
 @pytest.mark.parametrize("held", [2_000_000, 3])
 def test_phrases_match_brute_force(spark, held):
     random.seed(2)
